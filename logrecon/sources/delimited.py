@@ -36,8 +36,9 @@ def parse_quoted_lines(
     """Splits comma-separated lines into ``names`` columns.
 
     One trailing carriage return is dropped and empty lines are skipped.
-    Returns ``(accepted, rejected)``: accepted rows hold ``keep`` and the
-    text fields; rejected rows hold ``keep``, the line and a reason.
+    Returns ``(accepted, rejected)``: accepted rows hold ``keep``, the text
+    fields and the line as ``_text``; rejected rows hold ``keep``, the line
+    and a reason.
     """
     n = len(names)
     line = F.regexp_replace(F.col(column), "\r\\z", "")
@@ -55,6 +56,7 @@ def parse_quoted_lines(
     accepted = tagged.where(F.col("_reason").isNull()).select(
         *keep,
         *[_clean(F.get("_f", i)).alias(name) for i, name in enumerate(names)],
+        F.col("_raw").alias("_text"),
     )
     rejected = tagged.where(F.col("_reason").isNotNull()).select(
         *keep, F.col("_raw").alias("value"), F.col("_reason").alias("reason")
