@@ -70,7 +70,7 @@ def replace_rows(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Dat
     key, and new keys are added.  One row per key of ``rows`` is kept."""
     keys = list(keys)
     new = conform(rows, target.schema).dropDuplicates(keys)
-    kept = target.join(new.select(*keys), on=keys, how="left_anti")
+    kept = target.join(new.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(new)
 
 
@@ -125,7 +125,7 @@ def repair_delete(target: DataFrame, reference: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     bad = rows_without_match(target, reference, names).select(*keys).distinct()
-    return target.join(bad, on=keys, how="left_anti")
+    return target.join(bad, on=keys, how="left_anti").select(*target.columns)
 
 
 def _as_target_rows(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -58,7 +58,7 @@ def load_person_csv(
     result to ``new_target_path``.  Returns the new table."""
     accepted, rejected = parse_person_csv(lines)
     replace_folder(rejected, quarantine_path)
-    target = read_folder(spark, target_path, MYSQL_SCHEMA.simpleString())
+    target = read_folder(spark, target_path, MYSQL_SCHEMA)
     replace_folder(replace_rows(target, accepted, ["id"]), new_target_path)
     return spark.read.parquet(new_target_path)
 

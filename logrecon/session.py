@@ -38,18 +38,18 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this must be set to shared storage.  Only when it is unset
     and the session runs in local mode is a fresh local folder chosen and
-    recorded in the session, so that tests and single-machine runs work.
+    made the context's checkpoint folder, so that tests and single-machine
+    runs work.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+        root = sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder")
-        root = tempfile.mkdtemp(prefix="logrecon-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="logrecon-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

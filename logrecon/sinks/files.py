@@ -59,10 +59,12 @@ def replace_folder(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def read_folder(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
+def read_folder(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """A folder written by these sinks; an absent folder with a schema reads
     as empty."""
     reader = spark.read.format(fmt)
+    if fmt == "text":
+        reader = reader.option("lineSep", "\n")
     if schema:
         reader = reader.schema(schema)
     try:

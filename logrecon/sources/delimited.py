@@ -103,7 +103,7 @@ def define_plain_table(
     spark.sql(f"DROP TABLE IF EXISTS {lines_table}")
     spark.sql(
         f"CREATE TABLE {lines_table} (value STRING) USING text "
-        f"OPTIONS (lineSep '\\n') LOCATION '{location}'"
+        f"OPTIONS (lineSep '\\n', recursiveFileLookup 'true') LOCATION '{location}'"
     )
     view = plain_split(spark.table(lines_table), names, typed)
     view.createOrReplaceTempView(name)
