@@ -141,10 +141,12 @@ def id_lists(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON
     """
     longs = diff_ids_long(source, target, names)
     empty = F.array().cast("array<string>")
-    agg = longs.agg(
-        F.sort_array(F.collect_list(F.when(F.col("side") == "s1", F.col("id")))).alias("s1_ids"),
-        F.sort_array(F.collect_list(F.when(F.col("side") == "s2", F.col("id")))).alias("s2_ids"),
-    )
+    def ids(side: str):
+        # Wrapped in a struct so that null ids are kept, one per row.
+        wrapped = F.collect_list(F.when(F.col("side") == side, F.struct(F.col("id").alias("id"))))
+        return F.transform(F.sort_array(wrapped), lambda x: x["id"])
+
+    agg = longs.agg(ids("s1").alias("s1_ids"), ids("s2").alias("s2_ids"))
     return agg.select(F.coalesce("s1_ids", empty).alias("s1_ids"), F.coalesce("s2_ids", empty).alias("s2_ids"))
 
 
