@@ -132,6 +132,22 @@ def changed_ids(source: DataFrame, target: DataFrame, names: Sequence[str] = PER
     return per.where((F.col("missing_rows") > 0) & (F.col("additional_rows") > 0))
 
 
+def audit_aggregate(longs: DataFrame) -> DataFrame:
+    """One row from the long form (``side, id``): both counts and both
+    sorted id lists, empty arrays when there are none, null ids kept."""
+    def ids(side: str) -> Column:
+        # Wrapped in a struct so that null ids are kept, one per row.
+        wrapped = F.collect_list(F.when(F.col("side") == side, F.struct(F.col("id").alias("id"))))
+        return F.transform(F.sort_array(wrapped), lambda x: x["id"])
+
+    return longs.agg(
+        F.count(F.when(F.col("side") == "s1", F.lit(1))).alias("missing"),
+        F.count(F.when(F.col("side") == "s2", F.lit(1))).alias("additional"),
+        ids("s1").alias("s1_ids"),
+        ids("s2").alias("s2_ids"),
+    )
+
+
 def id_lists(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """One row: ``s1_ids`` and ``s2_ids``, sorted id texts of missing and
     additional rows, empty arrays when there are none.
@@ -139,15 +155,7 @@ def id_lists(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON
     This is the audit-table form and holds every differing id in one row;
     use ``diff_ids_long`` when differences can be large.
     """
-    longs = diff_ids_long(source, target, names)
-    empty = F.array().cast("array<string>")
-    def ids(side: str):
-        # Wrapped in a struct so that null ids are kept, one per row.
-        wrapped = F.collect_list(F.when(F.col("side") == side, F.struct(F.col("id").alias("id"))))
-        return F.transform(F.sort_array(wrapped), lambda x: x["id"])
-
-    agg = longs.agg(ids("s1").alias("s1_ids"), ids("s2").alias("s2_ids"))
-    return agg.select(F.coalesce("s1_ids", empty).alias("s1_ids"), F.coalesce("s2_ids", empty).alias("s2_ids"))
+    return audit_aggregate(diff_ids_long(source, target, names)).select("s1_ids", "s2_ids")
 
 
 def run_minute(run_time: datetime) -> datetime:

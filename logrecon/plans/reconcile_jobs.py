@@ -43,6 +43,40 @@ def export_text(df: DataFrame, path: str) -> None:
     write_text(df.select(bracketed(PERSON_COLUMNS).alias("value")), path)
 
 
+def pair_audit(
+    spark: SparkSession, n1: str, n2: str, a: DataFrame, b: DataFrame, pair: str, run_time: datetime,
+    started: float,
+) -> tuple[DataFrame, DataFrame]:
+    """Compares one pair once: the missing and additional rows are written as
+    Parquet and as export text, and the audit rows are read off the written
+    differences, so each anti join runs a single time."""
+    for kind, rows in (("missing", rc.missing_rows(a, b)), ("additional", rc.additional_rows(a, b))):
+        rows.write.mode("overwrite").parquet(f"{pair}/{kind}_rows")
+        export_text(spark.read.parquet(f"{pair}/{kind}_rows"), f"{pair}/{kind}")
+    first = PERSON_COLUMNS[0]
+    longs = spark.read.parquet(f"{pair}/missing_rows").select(F.lit("s1").alias("side"), F.col(first).alias("id"))
+    longs = longs.unionByName(
+        spark.read.parquet(f"{pair}/additional_rows").select(F.lit("s2").alias("side"), F.col(first).alias("id"))
+    )
+    one = rc.audit_aggregate(longs)
+    head = [
+        F.lit(rc.run_id(run_time, n1, n2)).alias("runid"),
+        F.lit(n1).alias("source1"),
+        F.lit(n2).alias("source2"),
+    ]
+    stamp = F.lit(rc.run_minute(run_time)).cast("timestamp").alias("time")
+    summary = one.select(
+        *head,
+        F.lit(a.count()).cast("bigint").alias("totalrecords"),
+        F.lit(str(int(time.monotonic() - started))).alias("timetaken"),
+        F.col("missing").alias("diff_s2_missing"),
+        F.col("additional").alias("diff_s2_additional"),
+        stamp,
+    )
+    details = one.select(*head, "s1_ids", "s2_ids", stamp)
+    return summary, details
+
+
 def reconcile_chain(
     spark: SparkSession,
     stores: Sequence[tuple[str, DataFrame]],
@@ -62,13 +96,9 @@ def reconcile_chain(
 
     summaries, details = [], []
     for (n1, a), (n2, b) in zip(snaps, snaps[1:]):
-        pair = f"{output}/diff/{n1}-Vs-{n2}"
-        export_text(rc.missing_rows(a, b), f"{pair}/missing")
-        export_text(rc.additional_rows(a, b), f"{pair}/additional")
-        summary = rc.diff_summary(a, b, n1, n2, run_time, None)
-        summary = summary.withColumn("timetaken", F.lit(str(int(time.monotonic() - started))))
-        summaries.append(summary.select(*SUMMARY_COLUMNS))
-        details.append(rc.diff_details(a, b, n1, n2, run_time).select(*DETAILS_COLUMNS))
+        s, d = pair_audit(spark, n1, n2, a, b, f"{output}/diff/{n1}-Vs-{n2}", run_time, started)
+        summaries.append(s)
+        details.append(d)
 
     summary_df, details_df = summaries[0], details[0]
     for s, d in zip(summaries[1:], details[1:]):
