@@ -49,15 +49,38 @@ def _unpack(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(f"{ROW}.{n}").alias(n) for n in names])
 
 
+# Copies of one row are re-created in chunks of at most this many rows, so
+# a row held millions of times is rebuilt by many tasks, not one.
+COPY_CHUNK = 100_000
+
+
+def expand_copies(counted: DataFrame, n: str = "n", chunk: int = COPY_CHUNK) -> DataFrame:
+    """Turns ``(row, n)`` back into ``n`` rows each.
+
+    A row with a large count is first split into chunks of at most
+    ``chunk`` copies; the chunks are spread over tasks by a hash of
+    (row, chunk) before the copies are generated, so the work of a hot row
+    is salted across the cluster.
+    """
+    chunks = counted.select(
+        ROW, F.col(n), F.explode(F.sequence(F.lit(0), F.floor((F.col(n) - 1) / chunk).cast("int"))).alias("_c")
+    )
+    spread = chunks.repartition(ROW, "_c")
+    size = F.least(F.lit(chunk).cast("bigint"), F.col(n) - F.col("_c").cast("bigint") * chunk).cast("int")
+    return spread.select(ROW, F.explode(F.array_repeat(F.lit(True), size)).alias("_copy")).drop("_copy")
+
+
 def missing_rows(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """Source rows, as aligned texts, with no equal target row; copies kept.
 
-    The anti join probes the target's distinct rows.  A hot row on the
-    source side is split by adaptive skew-join handling.
+    Both sides are grouped by whole row first, so copies collapse map-side
+    and only distinct rows cross the network; the anti join then runs on
+    two inputs already partitioned by row, and the copies of each missing
+    row are re-created afterwards.
     """
-    src = keyed_rows(source, names)
-    tgt = keyed_rows(target, names).distinct()
-    return _unpack(src.join(tgt, on=ROW, how="left_anti"), names)
+    src = row_counts(source, names)
+    tgt = row_counts(target, names).select(ROW)
+    return _unpack(expand_copies(src.join(tgt, on=ROW, how="left_anti")), names)
 
 
 def additional_rows(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
@@ -243,6 +266,11 @@ def restore_lines(lines: DataFrame, typed: dict[str, str], names: Sequence[str]
     return parts.select(*out)
 
 
+def export_ids(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Ids of exported ``[v1,...]`` lines: the text before the first comma."""
+    return lines.select(F.substring_index(F.expr(f"substr(`{column}`, 2)"), ",", 1).alias("id"))
+
+
 def store_counts(stores: dict[str, DataFrame], names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """Per store: all rows, and distinct aligned rows."""
     parts = None

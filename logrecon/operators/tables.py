@@ -147,7 +147,8 @@ def repair_insert(target: DataFrame, reference: DataFrame, keys: Sequence[str],
     Rows whose key columns do not convert (null after conversion) cannot be
     keyed and are skipped; of rows sharing a key, one is written.
     """
-    missing = rows_without_match(reference, target, names)
+    # Copies of a reference row write the same row, so they collapse first.
+    missing = rows_without_match(reference.distinct(), target, names)
     return replace_rows(target, _as_target_rows(missing, target, keys), keys)
 
 
@@ -158,5 +159,5 @@ def store_repair(target: DataFrame, reference: DataFrame, keys: Sequence[str],
     against the original target."""
     keys = list(keys)
     cleaned = repair_delete(target, reference, keys, names)
-    missing = rows_without_match(reference, target, names)
+    missing = rows_without_match(reference.distinct(), target, names)
     return replace_rows(cleaned, _as_target_rows(missing, target, keys), keys)

@@ -36,12 +36,12 @@ WITH m AS (
 """
 
 
-def _fields_sql(seconds: int = BATCH_SECONDS) -> str:
+def fields_sql(seconds: int = BATCH_SECONDS) -> str:
     return _FIELDS_SQL.format(micros=seconds * 1_000_000)
 
 
 def _top_sql(dimension: str, where: str = "TRUE") -> str:
-    return _fields_sql() + f"""
+    return fields_sql() + f"""
 , c AS (SELECT batch_id, log_time, {dimension}, count(*) AS count FROM v WHERE {where}
         GROUP BY batch_id, log_time, {dimension})
 SELECT batch_id, CAST(rank AS INTEGER) AS rank, log_time, {dimension}, count FROM (
@@ -98,7 +98,7 @@ def top_media_urls(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_dimension(log_batches(spark, root), "url", url_contains=".jpeg")
 
 
-COUNT_BY_MINUTE_SQL = _fields_sql() + """
+COUNT_BY_MINUTE_SQL = fields_sql() + """
 SELECT batch_id, log_time, url, count(*) AS count FROM v GROUP BY batch_id, log_time, url
 """
 
@@ -120,7 +120,7 @@ def approx_top_urls(spark: SparkSession, root: str) -> DataFrame:
     return ranking.global_top(ranking.count_by_key(p, "url"), "url")
 
 
-PARSE_ACCESS_LOG_SQL = _fields_sql() + """
+PARSE_ACCESS_LOG_SQL = fields_sql() + """
 SELECT topic, kafka_partition, kafka_offset, ip, log_time,
        try_strptime(log_time, '%Y-%m-%d %H:%M') AS event_time,
        method, url, status, status_code, user_agent, content_type, message, payload
@@ -133,7 +133,7 @@ def parse_access_log(spark: SparkSession, root: str) -> DataFrame:
     return logs.parse_access_log(read_table(spark, root, "log_messages"))
 
 
-LATE_LINES_BY_BATCH_SQL = _fields_sql() + """
+LATE_LINES_BY_BATCH_SQL = fields_sql() + """
 , t AS (SELECT batch_id, arrival_time, try_strptime(log_time, '%Y-%m-%d %H:%M') AS event_time FROM v)
 SELECT batch_id, count(*) AS valid_lines,
        count(*) FILTER (WHERE epoch_us(event_time) <
@@ -149,7 +149,7 @@ def late_lines_by_batch(spark: SparkSession, root: str) -> DataFrame:
     return logs.late_lines(log_batches(spark, root))
 
 
-ERROR_LINES_SQL = _fields_sql() + """
+ERROR_LINES_SQL = fields_sql() + """
 SELECT topic, kafka_partition, kafka_offset, status, status_code, value FROM v WHERE status_code >= 300
 """
 
@@ -234,11 +234,29 @@ def filtered_frequency(spark: SparkSession, root: str, needle: str = FREQUENCY_N
     return ranking.filtered_frequency(read_table(spark, root, "log_files"), needle)
 
 
-# One shared pass for the four standard boards (used by the streaming jobs'
-# checks and by ad-hoc batch runs).
-def all_boards(spark: SparkSession, root: str, seconds: int = BATCH_SECONDS) -> DataFrame:
-    """The four standard boards of every batch in one pass."""
-    p = logs.parsed_fields(log_batches(spark, root, seconds), ("batch_id",))
-    return ranking.leaderboards(p, ranking.STANDARD_BOARDS)
+def boards_sql(seconds: int, error_min: int = 300, media: bool = False) -> str:
+    """SQL of the four boards of every ``seconds``-long batch."""
+    content = ("'content_type' AS board, log_time, url AS value FROM v WHERE contains(url, '.jpeg')"
+               if media else "'content_type' AS board, log_time, content_type AS value FROM v")
+    return fields_sql(seconds) + f"""
+, r AS (
+  SELECT batch_id, 'url' AS board, log_time, url AS value FROM v
+  UNION ALL SELECT batch_id, 'user_agent', log_time, user_agent FROM v
+  UNION ALL SELECT batch_id, 'error_type', log_time, status FROM v WHERE status_code >= {error_min}
+  UNION ALL SELECT batch_id, {content}
+), c AS (SELECT board, batch_id, log_time, value, count(*) AS count FROM r GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY board, batch_id ORDER BY count DESC, log_time, value) AS rank
+      FROM c)
+SELECT board, batch_id, CAST(rank AS INTEGER) AS rank, log_time, value, count FROM k WHERE rank <= 10
+"""
+
 
+BATCH_LEADERBOARDS_SQL = boards_sql(BATCH_SECONDS)
 
+
+def batch_leaderboards(spark: SparkSession, root: str, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """The four standard boards (url, user agent, error status, content
+    type) of every batch, from one pass over the log: one scan, one parse,
+    one aggregation shuffle and one ranking shuffle for all four."""
+    p = logs.parsed_fields(log_batches(spark, root, seconds), ("batch_id",))
+    return ranking.leaderboards(p, ranking.STANDARD_BOARDS)

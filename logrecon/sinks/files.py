@@ -31,8 +31,23 @@ def write_single_text_file(df: DataFrame, path: str, order: Sequence[str], colum
     )
 
 
-def write_partitions(df: DataFrame, path: str, by: Sequence[str] = ("batch_id",), fmt: str = "parquet") -> None:
-    """Replaces only the partitions present in ``df``; others are kept."""
+def write_partitions(
+    df: DataFrame,
+    path: str,
+    by: Sequence[str] = ("batch_id",),
+    fmt: str = "parquet",
+    bounded: bool = False,
+) -> None:
+    """Replaces only the partitions present in ``df``; others are kept.
+
+    ``bounded=True`` declares that each partition value holds few rows (a
+    top-10 board, a count per batch); the rows are then clustered by value
+    first so that each partition is written as one file.  Unbounded data is
+    written from the tasks that hold it, so a hot value is never funnelled
+    into one task.
+    """
+    if bounded:
+        df = df.repartition(*by)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
