@@ -9,7 +9,8 @@ def read_text(spark: SparkSession, path: str, recursive: bool = False) -> DataFr
     """Lines of a file, glob or folder as ``value``.
 
     Lines end at '\\n' only, so a carriage return before it stays in the
-    text, as do byte-order marks.
+    text.  Hadoop's line reader drops a UTF-8 byte-order mark at the very
+    start of a file; marks anywhere else stay.
     """
     return (
         spark.read.option("recursiveFileLookup", str(recursive).lower())
