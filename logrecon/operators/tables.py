@@ -115,16 +115,16 @@ def _aligned_struct(df: DataFrame, names: Sequence[str]) -> Column:
     return F.struct(*[df[c].cast("string").alias(n) for c, n in zip(df.columns, names)])
 
 
-def repair_delete(target: DataFrame, reference: DataFrame, keys: Sequence[str],
+def repair_delete(target: DataFrame, source: DataFrame, keys: Sequence[str],
                   names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """Deletes from ``target`` every row whose key equals the key of a target
-    row with no equal ``reference`` row.
+    row with no equal ``source`` row.
 
     Deleting by the full key (not by id alone) keeps good rows that only
     share an id with a bad one.
     """
     keys = list(keys)
-    bad = rows_without_match(target, reference, names).select(*keys).distinct()
+    bad = rows_without_match(target, source, names).select(*keys).distinct()
     return target.join(bad, on=keys, how="left_anti").select(*target.columns)
 
 
@@ -139,25 +139,25 @@ def _as_target_rows(rows: DataFrame, target: DataFrame, keys: Sequence[str]) ->
     return converted
 
 
-def repair_insert(target: DataFrame, reference: DataFrame, keys: Sequence[str],
+def repair_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
                   names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
-    """Writes the ``reference`` rows with no equal ``target`` row into the
+    """Writes the ``source`` rows with no equal ``target`` row into the
     target as whole rows, converted to the target's types by position.
 
     Rows whose key columns do not convert (null after conversion) cannot be
     keyed and are skipped; of rows sharing a key, one is written.
     """
-    # Copies of a reference row write the same row, so they collapse first.
-    missing = rows_without_match(reference.distinct(), target, names)
+    # Copies of a source row write the same row, so they collapse first.
+    missing = rows_without_match(source.distinct(), target, names)
     return replace_rows(target, _as_target_rows(missing, target, keys), keys)
 
 
-def store_repair(target: DataFrame, reference: DataFrame, keys: Sequence[str],
+def store_repair(target: DataFrame, source: DataFrame, keys: Sequence[str],
                  names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
-    """Makes ``target`` agree with ``reference``: deletes its additional rows
+    """Makes ``target`` agree with ``source``: deletes its additional rows
     by key, then writes the missing rows.  Both differences are taken
     against the original target."""
     keys = list(keys)
-    cleaned = repair_delete(target, reference, keys, names)
-    missing = rows_without_match(reference.distinct(), target, names)
+    cleaned = repair_delete(target, source, keys, names)
+    missing = rows_without_match(source.distinct(), target, names)
     return replace_rows(cleaned, _as_target_rows(missing, target, keys), keys)

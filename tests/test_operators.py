@@ -142,13 +142,13 @@ def test_repair_deletes_by_full_key(spark):
                      for c in PERSON_COLUMNS)
 
     target = spark.createDataFrame([person(7, "GB", 30, "x"), person(7, "FR", 31, "y")], schema)
-    reference = spark.createDataFrame([person(7, "GB", 30, "x")], schema)
+    source = spark.createDataFrame([person(7, "GB", 30, "x")], schema)
     key = ["id", "country", "age"]
-    out = tables.repair_delete(target, reference, key)
+    out = tables.repair_delete(target, source, key)
     assert [(r.id, r.country) for r in out.collect()] == [(7, "GB")]
-    fixed = tables.store_repair(target, reference, key)
-    assert reconcile.additional_rows(reference, fixed).count() == 0
-    assert reconcile.missing_rows(reference, fixed).count() == 0
+    fixed = tables.store_repair(target, source, key)
+    assert reconcile.additional_rows(source, fixed).count() == 0
+    assert reconcile.missing_rows(source, fixed).count() == 0
 
 
 def test_csv_readers(spark):
