@@ -54,8 +54,18 @@ def split_fields(value: Column | str, sep: str = "\t") -> Column:
 
 
 def field_count(value: Column | str, sep: str = "\t") -> Column:
-    """Number of fields of a line, not counting trailing empty ones."""
-    return F.size(split_fields(value, sep))
+    """Number of fields of a line, not counting trailing empty ones.
+
+    Counted as separators plus one, which needs no array: cheaper than
+    splitting when only the count is wanted (validation filters).
+    """
+    v = _col(value)
+    trimmed = F.rtrim(v, F.lit(sep)) if len(sep) == 1 else F.regexp_replace(
+        v, "(?:" + literal_pattern(sep) + ")+\\z", ""
+    )
+    removed = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit("")))
+    seps = removed if len(sep) == 1 else (removed / F.lit(len(sep))).cast("int")
+    return seps + F.lit(1)
 
 
 def is_valid_line(value: Column | str, min_fields: int = MIN_FIELDS) -> Column:

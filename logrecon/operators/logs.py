@@ -51,10 +51,9 @@ def parsed_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``payload`` are null when the line ends before them; fields past the
     ninth are ignored.
     """
-    split = df.where(F.col("value").isNotNull()).select(
+    split = df.where(is_valid_line("value")).select(
         *keep, F.col("value"), split_fields("value").alias("_fields")
     )
-    split = split.where(F.size("_fields") >= MIN_FIELDS)
     return split.select(
         *keep,
         F.col("value"),
