@@ -57,10 +57,11 @@ COPY_CHUNK = 100_000
 def expand_copies(counted: DataFrame, n: str = "n", chunk: int = COPY_CHUNK) -> DataFrame:
     """Turns ``(row, n)`` back into ``n`` rows each.
 
-    A row with a large count is first split into chunks of at most
-    ``chunk`` copies; the chunks are spread over tasks by a hash of
-    (row, chunk) before the copies are generated, so the work of a hot row
-    is salted across the cluster.
+    Each row is split into chunks of at most ``chunk`` copies, and the
+    chunks are spread over tasks by a hash of (row, chunk) before the copies
+    are generated, so the work of a hot row is salted across the cluster.
+    The shuffle moves distinct rows only (differences are usually a small
+    part of a table), never the copies themselves.
     """
     chunks = counted.select(
         ROW, F.col(n), F.explode(F.sequence(F.lit(0), F.floor((F.col(n) - 1) / chunk).cast("int"))).alias("_c")
