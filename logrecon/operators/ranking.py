@@ -127,6 +127,15 @@ def top_dimension(
     return ranked.select("batch_id", F.col("rank").cast("int"), "log_time", dimension, "count")
 
 
+def top_values(df: DataFrame, value: str, n: int = TOP_N, per: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """The ``n`` most frequent values of each ``per`` group, whatever the
+    minute: ``*per, rank, value, count``, ties by value ascending."""
+    counts = df.groupBy(*per, value).agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy(*per).orderBy(F.desc("count"), F.asc(value))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(n))
+    return ranked.select(*per, F.col("rank").cast("int"), value, "count")
+
+
 def count_by_key(df: DataFrame, key: str) -> DataFrame:
     """Rows per key; partial aggregation collapses hot keys map-side."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))

@@ -250,6 +250,43 @@ def filtered_frequency(spark: SparkSession, root: str, needle: str = FREQUENCY_N
     return ranking.filtered_frequency(read_table(spark, root, "log_files"), needle)
 
 
+BUSIEST_CLIENTS_SQL = fields_sql() + """
+, c AS (SELECT batch_id, ip, count(*) AS count FROM v GROUP BY batch_id, ip)
+SELECT batch_id, CAST(rank AS INTEGER) AS rank, ip, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY count DESC, ip) AS rank FROM c)
+WHERE rank <= 10
+"""
+
+
+def busiest_clients(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, the ten client addresses with most valid lines, to spot
+    crawlers and abusive clients next to the url boards."""
+    p = logs.parsed_fields(log_batches(spark, root), ("batch_id",))
+    return ranking.top_values(p, "ip")
+
+
+STATUS_CLASS_BY_BATCH_SQL = fields_sql() + """
+SELECT batch_id,
+       CASE WHEN status_code BETWEEN 100 AND 599 THEN CAST(status_code // 100 AS VARCHAR) || 'xx'
+            ELSE 'unreadable' END AS status_class,
+       count(*) AS lines
+FROM v GROUP BY ALL
+"""
+
+
+def status_class_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch, valid lines per status class (1xx to 5xx, or unreadable
+    for statuses that are not a number from 100 to 599)."""
+    from logrecon.functions.logline import status_code
+
+    p = logs.parsed_fields(log_batches(spark, root), ("batch_id",))
+    code = status_code("status")
+    cls = F.when(code.between(100, 599), F.concat((code / 100).cast("int").cast("string"), F.lit("xx"))).otherwise(
+        F.lit("unreadable")
+    )
+    return p.groupBy("batch_id", cls.alias("status_class")).agg(F.count(F.lit(1)).alias("lines"))
+
+
 def boards_sql(seconds: int, error_min: int = 300, media: bool = False) -> str:
     """SQL of the four boards of every ``seconds``-long batch."""
     content = ("'content_type' AS board, log_time, url AS value FROM v WHERE contains(url, '.jpeg')"

@@ -16,6 +16,8 @@ CASES = [
     (lr.top_media_urls, lr.TOP_MEDIA_URLS_SQL),
     (lr.count_by_minute, lr.COUNT_BY_MINUTE_SQL),
     (lr.batch_leaderboards, lr.BATCH_LEADERBOARDS_SQL),
+    (lr.busiest_clients, lr.BUSIEST_CLIENTS_SQL),
+    (lr.status_class_by_batch, lr.STATUS_CLASS_BY_BATCH_SQL),
     (lr.parse_access_log, lr.PARSE_ACCESS_LOG_SQL),
     (lr.late_lines_by_batch, lr.LATE_LINES_BY_BATCH_SQL),
     (lr.error_lines, lr.ERROR_LINES_SQL),
