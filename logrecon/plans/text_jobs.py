@@ -117,6 +117,24 @@ def line_word_count(spark: SparkSession, root: str) -> DataFrame:
 # Payloads and events -------------------------------------------------------
 
 
+PAYLOAD_EXTRACT_SQL = """
+WITH m AS (SELECT topic, kafka_partition, kafka_offset, string_split(rtrim(value, chr(9)), chr(9)) AS f
+           FROM log_messages WHERE value IS NOT NULL),
+p AS (SELECT topic, kafka_partition, kafka_offset, f[9] AS payload, translate(f[9], '-_', '+/') AS b64
+      FROM m WHERE len(f) >= 7 AND f[9] IS NOT NULL AND f[9] <> '')
+SELECT topic, kafka_partition, kafka_offset, payload,
+       TRY(from_base64(b64 || repeat('=', (4 - length(b64) % 4) % 4))) AS bytes
+FROM p
+"""
+
+PAYLOAD_ROUNDTRIP_CHECK_SQL = """
+SELECT path, length, rtrim(translate(to_base64(content), '+/', '-_'), '=') AS encoded,
+       CAST(length(rtrim(to_base64(content), '=')) AS INTEGER) AS encoded_length,
+       from_base64(to_base64(content)) = content AS roundtrip_ok
+FROM image_files
+"""
+
+
 def payload_attach(spark: SparkSession, root: str) -> DataFrame:
     """Valid log messages with the image their url names, as payload text."""
     return payloads.attach_payloads(read_table(spark, root, "log_messages"), read_table(spark, root, "image_files"))
@@ -134,6 +152,15 @@ def payload_roundtrip_check(spark: SparkSession, root: str) -> DataFrame:
 
 STAMP_HEADERS = {"key": "123"}
 
+EVENT_HEADER_ENRICHMENT_SQL = """
+SELECT event_id, received_at, body,
+       map_concat(
+         map_from_entries(list_filter(map_entries(coalesce(headers, MAP {}::MAP(VARCHAR, VARCHAR))),
+                                      lambda e: e.key <> 'key')),
+         MAP {'key': '123'}) AS headers
+FROM flume_events
+"""
+
 
 def event_header_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Agent events stamped with the constant header key=123."""

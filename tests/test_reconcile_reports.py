@@ -28,6 +28,9 @@ CASES = [
     (tj.delete_where, tj.DELETE_WHERE_SQL),
     (tx.tokenize_lines, tx.TOKENIZE_LINES_SQL),
     (tx.line_word_count, tx.LINE_WORD_COUNT_SQL),
+    (tx.payload_extract, tx.PAYLOAD_EXTRACT_SQL),
+    (tx.payload_roundtrip_check, tx.PAYLOAD_ROUNDTRIP_CHECK_SQL),
+    (tx.event_header_enrichment, tx.EVENT_HEADER_ENRICHMENT_SQL),
 ]
 
 
