@@ -186,3 +186,25 @@ def test_words(spark):
     assert got == [["a", "", "b"], ["", "x"], [], [""], ["OK\tok"]]
     counts = {r.word: r["count"] for r in words.word_count(df).collect()}
     assert counts == {"a": 1, "": 3, "b": 1, "x": 1, "OK\tok": 1}
+
+
+def test_random_lines_match_python_split(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "b", "\t", " ", "\r", "é", "", "-", "4O4", "404"]
+    # Made-up lines of random fields, tabs and spaces for the test.
+    lines = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 30))) for _ in range(400)]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    got = {r.value: (r.ip, r.url, r.payload) for r in logs.parsed_fields(df).collect()}
+    for v in lines:
+        f = v.rstrip("\t").split("\t")
+        if len(f) >= 7:
+            assert got[v] == (f[0], f[3], f[8] if len(f) > 8 else None)
+        else:
+            assert v not in got
+    wgot = {r.value: r.words for r in words.tokenize(df).collect()}
+    for v in lines:
+        t = v.rstrip(" ")
+        want = [""] if v == "" else ([] if t == "" else t.split(" "))
+        assert wgot[v] == want
