@@ -54,8 +54,8 @@ def _unpack(df: DataFrame, names: Sequence[str]) -> DataFrame:
 COPY_CHUNK = 100_000
 
 
-def expand_copies(counted: DataFrame, n: str = "n", chunk: int = COPY_CHUNK) -> DataFrame:
-    """Turns ``(row, n)`` back into ``n`` rows each.
+def expand_copies(counted: DataFrame, n: str = "n", chunk: int = COPY_CHUNK, keep: Sequence[str] = ()) -> DataFrame:
+    """Turns ``(row, n)`` back into ``n`` rows each, carrying ``keep``.
 
     Each row is split into chunks of at most ``chunk`` copies, and the
     chunks are spread over tasks by a hash of (row, chunk) before the copies
@@ -64,11 +64,12 @@ def expand_copies(counted: DataFrame, n: str = "n", chunk: int = COPY_CHUNK) ->
     part of a table), never the copies themselves.
     """
     chunks = counted.select(
-        ROW, F.col(n), F.explode(F.sequence(F.lit(0), F.floor((F.col(n) - 1) / chunk).cast("int"))).alias("_c")
+        *keep, ROW, F.col(n),
+        F.explode(F.sequence(F.lit(0), F.floor((F.col(n) - 1) / chunk).cast("int"))).alias("_c"),
     )
     spread = chunks.repartition(ROW, "_c")
     size = F.least(F.lit(chunk).cast("bigint"), F.col(n) - F.col("_c").cast("bigint") * chunk).cast("int")
-    return spread.select(ROW, F.explode(F.array_repeat(F.lit(True), size)).alias("_copy")).drop("_copy")
+    return spread.select(*keep, ROW, F.explode(F.array_repeat(F.lit(True), size)).alias("_copy")).drop("_copy")
 
 
 def missing_rows(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
@@ -89,6 +90,26 @@ def additional_rows(source: DataFrame, target: DataFrame, names: Sequence[str] =
     return missing_rows(target, source, names)
 
 
+def diff_rows(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Missing and additional rows of one comparison in a single pass:
+    ``side`` ('s1' for missing, 's2' for additional) and the aligned texts,
+    copies kept.
+
+    One full outer join of the two grouped sides finds the rows held by one
+    side only, so both differences come from one join instead of two.
+    """
+    a = row_counts(source, names).withColumnRenamed("n", "n1")
+    b = row_counts(target, names).withColumnRenamed("n", "n2")
+    one_sided = a.join(b, on=ROW, how="full_outer").where(F.col("n1").isNull() | F.col("n2").isNull())
+    tagged = one_sided.select(
+        ROW,
+        F.when(F.col("n2").isNull(), F.lit("s1")).otherwise(F.lit("s2")).alias("side"),
+        F.coalesce(F.col("n1"), F.col("n2")).alias("n"),
+    )
+    out = expand_copies(tagged, keep=("side",))
+    return out.select("side", *[F.col(f"{ROW}.{n}").alias(n) for n in names])
+
+
 def diff_counts(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """One row: ``s1_rows, s2_rows, missing, additional``.
 

@@ -6,7 +6,8 @@ s1 with s2), never the first with the last.  Layout under ``output``:
 * ``snapshot/<store>``   each store's aligned rows, read once (Parquet),
                           so counts and differences see the same rows
 * ``export/<store>``     the snapshot as ``[v1,...]`` text lines
-* ``diff/<s1>-Vs-<s2>/missing`` and ``.../additional``  differing rows as text
+* ``diff/<s1>-Vs-<s2>/rows`` and ``.../text``  differing rows as Parquet and
+  as text, in ``side=s1`` (missing) and ``side=s2`` (additional) folders
 * ``audit/summary`` and ``audit/diff_details``  audit tables, partitioned by
   run id, so writing a run's rows replaces that run (an upsert by run id and
   minute) and keeps other runs
@@ -47,18 +48,17 @@ def pair_audit(
     spark: SparkSession, n1: str, n2: str, a: DataFrame, b: DataFrame, pair: str, run_time: datetime,
     started: float,
 ) -> tuple[DataFrame, DataFrame]:
-    """Compares one pair once: the missing and additional rows are written as
-    Parquet and as export text, and the audit rows are read off the written
-    differences, so each anti join runs a single time."""
-    for kind, rows in (("missing", rc.missing_rows(a, b)), ("additional", rc.additional_rows(a, b))):
-        rows.write.mode("overwrite").parquet(f"{pair}/{kind}_rows")
-        export_text(spark.read.parquet(f"{pair}/{kind}_rows"), f"{pair}/{kind}")
-    first = PERSON_COLUMNS[0]
-    longs = spark.read.parquet(f"{pair}/missing_rows").select(F.lit("s1").alias("side"), F.col(first).alias("id"))
-    longs = longs.unionByName(
-        spark.read.parquet(f"{pair}/additional_rows").select(F.lit("s2").alias("side"), F.col(first).alias("id"))
+    """Compares one pair once: missing and additional rows come from one
+    join, are written as Parquet, exported as text (``side=s1`` missing,
+    ``side=s2`` additional), and the audit rows are read off the written
+    differences."""
+    rc.diff_rows(a, b).write.mode("overwrite").partitionBy("side").parquet(f"{pair}/rows")
+    rows = spark.read.parquet(f"{pair}/rows")
+    (
+        rows.select("side", bracketed(PERSON_COLUMNS).alias("value"))
+        .write.mode("overwrite").option("lineSep", "\n").partitionBy("side").text(f"{pair}/text")
     )
-    one = rc.audit_aggregate(longs)
+    one = rc.audit_aggregate(rows.select("side", F.col(PERSON_COLUMNS[0]).alias("id")))
     head = [
         F.lit(rc.run_id(run_time, n1, n2)).alias("runid"),
         F.lit(n1).alias("source1"),

@@ -88,6 +88,8 @@ def test_difference_keeps_source_copies(spark):
     assert (c.s1_rows, c.s2_rows, c.missing, c.additional) == (5, 2, 2, 0)
     a = reconcile.approx_diff_counts(left, right).first()
     assert (a.missing, a.additional) == (2, 0)
+    both = sorted((r.side, r.id or "") for r in reconcile.diff_rows(left, _people(spark, [("a",), ("c",)])).collect())
+    assert both == [("s1", ""), ("s1", "b"), ("s1", "b"), ("s2", "c")]
 
 
 def test_identical_stores_give_empty_lists(spark):
