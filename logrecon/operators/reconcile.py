@@ -159,11 +159,8 @@ def approx_diff_counts(source: DataFrame, target: DataFrame, names: Sequence[str
 def diff_ids_long(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """One row per differing row: ``side`` ('s1' missing, 's2' additional)
     and ``id``, its first-column text.  The long form stays distributed
-    however large the difference is."""
-    first = names[0]
-    m = missing_rows(source, target, names).select(F.lit("s1").alias("side"), F.col(first).alias("id"))
-    a = additional_rows(source, target, names).select(F.lit("s2").alias("side"), F.col(first).alias("id"))
-    return m.unionByName(a)
+    however large the difference is, and both sides come from one join."""
+    return diff_rows(source, target, names).select("side", F.col(names[0]).alias("id"))
 
 
 def changed_ids(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
