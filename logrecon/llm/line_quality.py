@@ -184,3 +184,14 @@ def score(docs: DataFrame, model: LineModel) -> DataFrame:
             yield pair_with(rows, ["doc_id"], {"score": model.document_scores(*line_features(data, offsets), len(offsets) - 1)}, schema)
 
     return docs.select("doc_id", "text").mapInArrow(apply, f"doc_id {key}, score double")
+
+
+def keep_good(docs: DataFrame, model: LineModel, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all columns."""
+
+    def choose(batches):
+        for rows, data, offsets in text_blocks(batches):
+            scores = model.document_scores(*line_features(data, offsets), len(offsets) - 1)
+            yield rows.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(choose, docs.schema)

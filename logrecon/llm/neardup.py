@@ -198,13 +198,11 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         labels, turn = labels.select("id", "label"), turn + 1
 
 
-def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """``doc_id`` and ``class_id`` of every document.
+def text_classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """Groups of similar texts: the documents' checksums, and a row for each distinct text.
 
-    Links of at least ``least`` similarity hold a class together; its id is the
-    smallest ``doc_id`` in it.  Equal texts, null and empty ones among them, are
-    one text and are compared once; a text without words is like no other.
-    Repeated rows stay; an empty table gives an empty result.
+    The first result has ``doc_id, h1, h2``; the second ``h1, h2``, the smallest
+    ``doc_id`` with that text as ``first_doc``, and the group's ``label``.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "near-duplicates")
@@ -246,5 +244,30 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         labels = components(spark, links.union(more))
 
     placed = texts.join(labels, "id", "left").select("h1", "h2", "first_doc", F.coalesce("label", "id").alias("label"))
-    classes = placed.groupBy("label").agg(F.min("first_doc").alias("class_id"))
-    return prints.join(placed.join(classes, "label").select("h1", "h2", "class_id"), ["h1", "h2"]).select("doc_id", "class_id")
+    return prints, placed
+
+
+def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``doc_id`` and ``class_id`` of every document.
+
+    Links of at least ``least`` similarity hold a class together; its id is the
+    smallest ``doc_id`` in it.  Equal texts, null and empty ones among them, are
+    one text and are compared once; a text without words is like no other.
+    Repeated rows stay; an empty table gives an empty result.
+    """
+    prints, texts = text_classes(docs, least)
+    classes = texts.groupBy("label").agg(F.min("first_doc").alias("class_id"))
+    return prints.join(texts.join(classes, "label").select("h1", "h2", "class_id"), ["h1", "h2"]).select("doc_id", "class_id")
+
+
+def keep_one_of_each(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """One row of ``docs`` from every class of near-duplicates, all columns kept.
+
+    It is a row with the smallest ``doc_id`` of its class.
+    """
+    _, texts = text_classes(docs, least)
+    kept = texts.groupBy("label").agg(F.min(F.struct("first_doc", "h1", "h2")).alias("one")).select("one.*")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    marked = docs.withColumns({"_h1": F.xxhash64(text), "_h2": F.xxhash64(F.lit(1), text)})
+    one = marked["doc_id"].eqNullSafe(kept["first_doc"]) & (F.col("_h1") == F.col("h1")) & (F.col("_h2") == F.col("h2"))
+    return marked.join(kept, one, "left_semi").dropDuplicates(["doc_id", "_h1", "_h2"]).select(*docs.columns)

@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrecon.llm import bpe, line_quality, neardup, packing, repetition, secrets, toxicity
+from logrecon.llm import bpe, line_quality, neardup, packing, repetition, secrets, toxicity, vector_search, zipped_warc
+from logrecon.llm.token_totals import TokenTotals, estimated_counts, exact_counts, inserted, revised
 from logrecon.llm.training import in_fold, labelled_sample
+from logrecon.session import new_work_dir
 from logrecon.sources.tables import read_table
 
 
@@ -65,3 +67,29 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(k).alias(f"n_{k}") for k in secrets.KINDS[:3]],
         F.sha2(secrets.span_list(known), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest of all ``embeddings`` for every hundredth id."""
+    return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """``pages`` written as web archives and read back, with full payload sizes and digests."""
+    packages = zipped_warc.write_packages(spark, read_table(spark, root, "pages"), new_work_dir(spark, "web-archives"))
+    # A response's digest is taken from what was read, a revisit's from its record.
+    digest = F.when(F.col("record_type") == "response", F.sha1("payload")).otherwise(F.col("payload_digest"))
+    return zipped_warc.read_packages(packages).select("page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to")
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of ``documents`` by source, language and tokenizer version.
+
+    A first batch holds estimates, as on arrival; a second one revises them to exact counts.
+    """
+    docs, version = read_table(spark, root, "documents"), "word_bpe_49k"
+    kept = TokenTotals(spark, new_work_dir(spark, "token-totals"))
+    estimates = estimated_counts(docs, version)
+    kept.commit("arrival", inserted(estimates))
+    kept.commit("recount", revised(estimates, exact_counts(docs, tokenizer_file(f"{version}.json"), version)))
+    return kept.totals()

@@ -143,3 +143,13 @@ def score(docs: DataFrame, model: PairModel) -> DataFrame:
             yield pair_with(rows, ["doc_id"], {"score": model.scores(data, offsets)}, schema)
 
     return docs.select("doc_id", "text").mapInArrow(apply, f"doc_id {key}, score double")
+
+
+def keep_civil(docs: DataFrame, model: PairModel, limit: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, with all columns."""
+
+    def choose(batches):
+        for rows, data, offsets in text_blocks(batches):
+            yield rows.filter(pa.array(model.scores(data, offsets) < limit))
+
+    return docs.mapInArrow(choose, docs.schema)
