@@ -131,7 +131,7 @@ def fit_lines(row: np.ndarray, size: np.ndarray, x: np.ndarray, label: np.ndarra
     for k in (0, 1):
         seen[k, k] = np.count_nonzero(inner & (y[1:] == k))
     # Each document weighs the same, however many lines it has.
-    share = (1 / np.bincount(row, minlength=len(label)))[row] if len(row) else np.zeros(0)
+    share = (1 / np.maximum(np.bincount(row, minlength=len(label)), 1))[row]
     moment, spread = np.zeros(len(weights) + 4), np.zeros(len(weights) + 4)
     for step in range(1, rounds + 1):
         good, expected = chains.marginals(x @ weights, link)
