@@ -164,7 +164,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separato
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 2048, group_rows: int = 50_000) -> DataFrame:
+def pack(spark: SparkSession, pieces: DataFrame, capacity: int = 2048, group_rows: int = 10_000) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` up to ``capacity``.
 
     ``pieces`` is read twice and must give the same rows each time, as a

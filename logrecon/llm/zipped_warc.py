@@ -1,7 +1,7 @@
 """Web archives in ZIP packages, written and read in parallel.
 
-A package holds WARC records and an index, both stored without compression, so
-a record can be read by its place alone.  The reader takes the package's
+A package holds WARC records, each compressed on its own, and an index.  Both are
+stored in the package as they are, so a record can be read by its place alone.  The reader takes the package's
 directory (ZIP64 ones too) from its end, finds the stored members, reads the
 index and deals out ranges of records; nothing is unpacked.  Packages may lie
 in any store that Arrow's file systems reach.
@@ -9,6 +9,7 @@ in any store that Arrow's file systems reach.
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import struct
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAST_SHARED = 1000
-RANGE_BYTES = 8 << 20
-DATA, INDEX = "archive/data.warc", "indexes/index.cdxj"
+RANGE_BYTES = 4 << 20
+DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 RECORDS = "record_type string, page_id bigint, refers_to bigint, uri string, payload_digest string, payload_bytes bigint, payload binary"
 
 
@@ -42,11 +43,27 @@ def warc_record(kind: str, page_id: int | None, refers_to: int | None, uri: str,
     return b"".join([b"WARC/1.1\r\n", lines.encode(), b"\r\n", http, payload, b"\r\n\r\n"])
 
 
-def read_records(source: io.BufferedIOBase, size: int) -> Iterator[dict]:
-    """Records from the source's place on, as long as they begin within ``size`` bytes."""
-    end = source.tell() + size
-    while source.tell() < end:
-        if not source.readline().startswith(b"WARC/"):
+class Part(io.RawIOBase):
+    """``size`` bytes of an open file from ``start`` on, read as they are needed."""
+
+    def __init__(self, source: io.IOBase, start: int, size: int):
+        source.seek(start)
+        self.source, self.left = source, size
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        got = self.source.read(min(len(buffer), self.left))
+        buffer[: len(got)] = got
+        self.left -= len(got)
+        return len(got)
+
+
+def read_records(source: io.BufferedIOBase) -> Iterator[dict]:
+    """All WARC records up to the source's end."""
+    while line := source.readline():
+        if not line.startswith(b"WARC/"):
             raise ValueError("no WARC record begins here")
         head = _headers(source)
         block = source.read(int(head["content-length"]))
@@ -140,6 +157,7 @@ def write_packages(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
                     for r in batch.to_pylist():
                         kind = "response" if r["refers_to"] is None else "revisit"
                         record = warc_record(kind, r["page_id"], r["refers_to"], r["url"] or "", r["digest"], r["size"], (r["html"] or "").encode())
+                        record = gzip.compress(record, 4, mtime=0)
                         data.write(record)
                         index.append(json.dumps({"offset": at, "length": len(record)}))
                         at += len(record)
@@ -167,10 +185,10 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     members = stored_members(source, source.size())
                     index = next((m for m in members if m.name == INDEX), None)
                     for m in members:
-                        if not m.name.endswith(".warc"):
+                        if not m.name.endswith((".warc", ".warc.gz")):
                             continue
                         if not index or m.name != DATA:
-                            rows.append((path, m.start, m.size))
+                            rows.append((path, m.start, m.size, m.name))
                             continue
                         source.seek(index.start)
                         first = 0
@@ -178,12 +196,12 @@ def read_packages(packages: DataFrame) -> DataFrame:
                             entry = json.loads(line)
                             end = entry["offset"] + entry["length"]
                             if end - first >= RANGE_BYTES:
-                                rows.append((path, m.start + first, end - first))
+                                rows.append((path, m.start + first, end - first, m.name))
                                 first = end
                         if first < m.size:
-                            rows.append((path, m.start + first, m.size - first))
-            yield pa.RecordBatch.from_pydict({
-                "package": pa.array([r[0] for r in rows], pa.string()), "start": pa.array([r[1] for r in rows], pa.int64()), "size": pa.array([r[2] for r in rows], pa.int64())})
+                            rows.append((path, m.start + first, m.size - first, m.name))
+            kinds = {"package": pa.string(), "start": pa.int64(), "size": pa.int64(), "member": pa.string()}
+            yield pa.RecordBatch.from_pydict({c: pa.array([r[i] for r in rows], kind) for i, (c, kind) in enumerate(kinds.items())})
 
     schema = pa.schema([
         ("record_type", pa.string()), ("page_id", pa.int64()), ("refers_to", pa.int64()), ("uri", pa.string()),
@@ -194,9 +212,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
             for r in batch.to_pylist():
                 store, name = fs.FileSystem.from_uri(r["package"])
                 with store.open_input_file(name) as source:
-                    source.seek(r["start"])
+                    part = io.BufferedReader(Part(source, r["start"], r["size"]), 1 << 20)
                     rows, held = [], 0
-                    for record in read_records(io.BufferedReader(source, 1 << 20), r["size"]):
+                    for record in read_records(io.BufferedReader(gzip.GzipFile(fileobj=part)) if r["member"].endswith(".gz") else part):
                         rows.append(record)
                         held += len(record["payload"]) + 200
                         if held > 4 << 20:
@@ -204,5 +222,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    found = packages.select("package").mapInArrow(ranges, "package string, start bigint, size bigint")
-    return found.repartition("package", "start").mapInArrow(records, RECORDS)
+    found = packages.select("package").mapInArrow(ranges, "package string, start bigint, size bigint, member string")
+    # A fixed number of partitions: these rows are small, but what they stand for is not.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return found.repartition(tasks, "package", "start").mapInArrow(records, RECORDS)
