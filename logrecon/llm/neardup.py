@@ -9,8 +9,10 @@ process for each, so a heavy run costs its logarithm, not its weight.
 
 Signatures are cut into bands.  Documents that share a band are compared in
 full, first with one leader for each band, then, where a band still spans
-several groups, across those groups.  So a group of thousands of copies costs
-one comparison each, yet no pair that shares a band and is similar stays apart.
+several groups, across those groups: pair by pair in small bands, and in large
+ones block by block, each pair of blocks as one matrix product.  So a group of
+thousands of close copies costs one comparison each, yet no pair that shares a
+band and is similar stays apart.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from logrecon.session import new_work_dir
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+SMALL_BAND, BLOCK = 16, 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -173,6 +176,58 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY)
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(compare, "a bigint, b bigint")
 
 
+def spanning_links(table: pa.Table, least: float) -> list[tuple[int, int]]:
+    """Links that join all similar texts of ``id, text`` rows, one fewer than texts at most."""
+    ids, parts, at = table["id"].to_pylist(), [], 0
+    for _, data, offsets in text_blocks(table.select(["text"]).to_batches()):
+        row, run, weight = weighted_runs(data, offsets)
+        # Weights as sets: a run of weight three counts as three different ones.
+        level = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+        parts.append((np.repeat(row + at, weight), mix(np.repeat(run, weight) + level.astype(np.uint64) * _STEP)))
+        at += len(offsets) - 1
+    row, item = (np.concatenate(p) for p in zip(*parts, strict=True))
+    total = np.bincount(row, minlength=at)
+    _, item, count = np.unique(item, return_inverse=True, return_counts=True)
+    both = count[item] > 1
+    row, item = row[both], (np.cumsum(count > 1) - 1)[item[both]]
+    order = np.argsort(item, kind="stable")
+    row, item = row[order], item[order]
+    shared = np.zeros((at, at), np.float32)
+    width = 4096
+    for first in range(0, int(item[-1]) + 1 if len(item) else 0, width):
+        here = slice(*np.searchsorted(item, [first, first + width]))
+        held = np.zeros((at, width), np.float32)
+        held[row[here], item[here] - first] = 1
+        shared += held @ held.T
+    near = shared >= least * (total[:, None] + total[None, :] - shared)
+    near &= total[:, None] > 0
+    seen, links = np.zeros(at, bool), []
+    for start in range(at):
+        stack = [] if seen[start] else [start]
+        seen[start] = True
+        while stack:
+            i = stack.pop()
+            new = np.flatnonzero(near[i] & ~seen).tolist()
+            seen[new] = True
+            links += [(ids[i], ids[j]) for j in new]
+            stack += new
+    return links
+
+
+def links_in_large_bands(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``a, b`` links among all texts of each ``key``; ``members`` has ``key, id, n`` with the key's size."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    # A block meets itself only where there is no other.
+    dealt = dealt.where("own <> other OR n <= %d" % BLOCK).select("key", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        links = spanning_links(table, least)
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+    return dealt.join(texts, "id").groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``id, label``: the smallest id in each linked group, for ids with a link.
 
@@ -228,18 +283,19 @@ def text_classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame,
     links = written(similar_pairs(led, whole, least), "similar")
     labels = components(spark, links)
 
-    # Bands that still hold texts of several groups: all pairs across groups, but those compared before.
-    grouped = written(members.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label")), "grouped")
-    parts = grouped.select("key", "label").distinct()
-    across = written(
-        parts.withColumnRenamed("label", "one").join(parts.withColumnRenamed("label", "two"), "key").where("one < two"), "across")
+    # Bands that still hold texts of several groups.
+    grouped = members.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
+    sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    mixed = written(grouped.join(sizes.select("key", "n"), "key"), "mixed")
+    small = mixed.where(F.col("n") <= SMALL_BAND)
     rest = (
-        across.join(grouped.select("key", F.col("label").alias("one"), F.col("id").alias("x")), ["key", "one"])
-        .join(grouped.select("key", F.col("label").alias("two"), F.col("id").alias("y")), ["key", "two"])
-        .select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).distinct()
+        small.select("key", F.col("id").alias("a"), F.col("label").alias("one"))
+        .join(small.select("key", F.col("id").alias("b"), F.col("label").alias("two")), "key")
+        .where("one <> two AND a > b").select("a", "b").distinct()
         .join(led, ["a", "b"], "left_anti")
     )
-    more = written(similar_pairs(rest, whole, least), "more")
+    large = links_in_large_bands(mixed.where(F.col("n") > SMALL_BAND), whole, least)
+    more = written(similar_pairs(rest, whole, least).union(large), "more")
     if not more.isEmpty():
         labels = components(spark, links.union(more))
 
