@@ -53,7 +53,8 @@ def pair_audit(
     ``side=s2`` additional), and the audit rows are read off the written
     differences."""
     rc.diff_rows(a, b).write.mode("overwrite").partitionBy("side").parquet(f"{pair}/rows")
-    rows = spark.read.parquet(f"{pair}/rows")
+    # Stores that agree leave no file to take the schema from.
+    rows = spark.read.schema(", ".join(f"{c} string" for c in (*PERSON_COLUMNS, "side"))).parquet(f"{pair}/rows")
     (
         rows.select("side", bracketed(PERSON_COLUMNS).alias("value"))
         .write.mode("overwrite").option("lineSep", "\n").partitionBy("side").text(f"{pair}/text")

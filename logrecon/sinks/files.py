@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,14 +58,16 @@ def write_partitions(
     )
 
 
-def write_text_partitions(df: DataFrame, path: str, by: str = "batch_id", column: str = "value") -> None:
+def write_text_partitions(
+    df: DataFrame, path: str, by: Sequence[str] = ("batch_id",), column: str = "value"
+) -> None:
     """Text lines in one folder per ``by`` value, replacing only those folders."""
     (
-        df.select(by, F.col(column).cast("string").alias("value"))
+        df.select(*by, F.col(column).cast("string").alias("value"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")
-        .partitionBy(by)
+        .partitionBy(*by)
         .text(path)
     )
 
@@ -76,7 +79,7 @@ def replace_folder(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def read_folder(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """A folder written by these sinks; an absent folder with a schema reads
-    as empty."""
+    as empty.  Any other fault in reading is raised."""
     reader = spark.read.format(fmt)
     if fmt == "text":
         reader = reader.option("lineSep", "\n")
@@ -84,7 +87,7 @@ def read_folder(spark: SparkSession, path: str, schema=None, fmt: str = "parquet
         reader = reader.schema(schema)
     try:
         return reader.load(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as e:
+        if schema is None or e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)

@@ -13,13 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def kafka_stream_options(brokers: str, topics: Sequence[str] | str, start: str = "latest") -> dict[str, str]:
+def kafka_stream_options(
+    brokers: str, topics: Sequence[str] | str, start: str = "latest", fail_on_loss: bool = True
+) -> dict[str, str]:
+    """Options of a Kafka source; a topic that lost unread messages stops the
+    job unless ``fail_on_loss`` is false."""
     topics = [topics] if isinstance(topics, str) else list(topics)
     return {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(topics),
         "startingOffsets": start,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_loss).lower(),
     }
 
 

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One field: quoted (with "" escapes) or unquoted without quotes or commas.
-_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
+# Possessive repetition keeps the match from going back, so long fields need no
+# deep recursion.
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # A line with a comma put in front is a run of comma-led fields; every match
 # then consumes its comma, so empty fields are never skipped.
-_LINE = f"^(?:,{_FIELD})+$"
+_LINE = f"^(?:,{_FIELD})++$"
 _FIELDS = f",({_FIELD})"
 
 NULL_MARK = "\\N"
@@ -108,34 +110,3 @@ def define_plain_table(
     view = plain_split(spark.table(lines_table), names, typed)
     view.createOrReplaceTempView(name)
     return spark.table(name)
-
-
-def read_quoted_csv(spark: SparkSession, path: str, names: Sequence[str], types: dict[str, str] | None = None
-                    ) -> tuple[DataFrame, DataFrame]:
-    """Comma-separated files read with Spark's CSV reader: double quotes with
-    '""' escapes, ``\\N`` as null, an empty unquoted field as '', no header.
-
-    Returns ``(accepted, rejected)``; rejected rows are the lines the
-    reader flags as malformed (too few or too many fields, an unbalanced
-    quote, a value that does not read as its type in ``types``), with their
-    text in ``value`` and their file in ``path``.  Lines carry no line
-    number here; ``parse_quoted_lines`` works on numbered lines.
-    """
-    types = types or {}
-    schema = ", ".join(f"`{n}` {types.get(n, 'string')}" for n in names) + ", `_corrupt` string"
-    raw = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_MARK)
-        .option("emptyValue", "")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .csv(path)
-        .withColumn("path", F.col("_metadata.file_path"))
-        .cache()
-    )
-    accepted = raw.where(F.col("_corrupt").isNull()).select("path", *names)
-    rejected = raw.where(F.col("_corrupt").isNotNull()).select("path", F.col("_corrupt").alias("value"))
-    return accepted, rejected

@@ -28,6 +28,38 @@ def test_restart_and_replay_keep_history(spark):
     assert rows_of_spark(jobs.read_boards(spark, f"{base}/out/history")) == first
 
 
+def test_batches_in_parts_equal_one_pass(spark):
+    """A batch split over micro-batches, one part repeated, then an older batch."""
+    from pyspark.sql import functions as F
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    msgs = jobs.BatchClock(3600).stamp(read_table(spark, root, "log_messages"), 0)
+    older, newer = (r.batch_id for r in msgs.groupBy("batch_id").count().orderBy("batch_id").limit(2).collect())
+    even = F.col("kafka_offset") % 2 == 0
+    new, old = msgs.where(F.col("batch_id") == newer), msgs.where(F.col("batch_id") == older)
+    parts = [(new.where(even), 0), (new.where(~even), 1), (new.where(~even), 1), (old, 2)]
+
+    def outputs(steps):
+        base, clock = new_work_dir(spark, "parts"), BatchClock(3600)
+        table = f"log.parts_{len(steps)}"
+        jobs.ensure_serving_table(spark, table, f"{base}/table", f"{base}/catalog")
+        handlers = [
+            jobs.leaderboard_handler(f"{base}/latest", clock, "latest"), jobs.leaderboard_handler(f"{base}/history", clock, "history"),
+            jobs.top_urls_table_handler(spark, table, f"{base}/urls", clock), jobs.history_handler(f"{base}/minutes", clock),
+            jobs.message_archive_handler(f"{base}/messages", clock)]
+        for rows, epoch in steps:
+            for handle in handlers:
+                handle(rows.drop("batch_id"), epoch)
+        spark.catalog.refreshTable(table)
+        return [rows_of_spark(x) for x in (
+            jobs.read_boards(spark, f"{base}/latest/latest"), jobs.read_boards(spark, f"{base}/history/history"), spark.table(table),
+            jobs.history_table(spark, f"{base}/minutes", "url"), jobs.read_archive(spark, f"{base}/messages"), jobs.read_archive(spark, f"{base}/history/archive"))]
+
+    want = outputs([(new.union(old), 0)])
+    assert all(want) and {r[1] for r in want[0]} == {newer}
+    assert outputs(parts) == want
+
+
 def test_serving_table_keeps_rows_on_empty_batch(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     base = new_work_dir(spark, "serving")

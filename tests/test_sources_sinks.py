@@ -97,16 +97,3 @@ def test_sort_by_count_ranks_all_groups(spark):
     df = spark.createDataFrame([("x", 2), ("y", 2), ("z", 5)], "status string, count bigint")
     got = [tuple(r) for r in ranking.sort_by_count(df, "status").collect()]
     assert got == [(1, 5, "z"), (2, 2, "x"), (3, 2, "y")]
-
-
-def test_spark_csv_reader_splits_good_and_bad_lines(spark):
-    from logrecon.sources.delimited import read_quoted_csv
-
-    folder = new_work_dir(spark, "csv")
-    # Invented export lines for the test.
-    lines = ['1,"A, B",21', '2,"say ""hi""",\\N', "x,not-an-id,3", "4,", "5,a,b,c", '6,"open,3']
-    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(folder)
-    ok, bad = read_quoted_csv(spark, folder, ("id", "name", "age"), {"id": "bigint"})
-    got = sorted((r.id, r.name, r.age) for r in ok.collect())
-    assert got == [(1, "A, B", "21"), (2, 'say "hi"', None)]
-    assert sorted(r.value for r in bad.collect()) == sorted(["x,not-an-id,3", "4,", "5,a,b,c", '6,"open,3'])
