@@ -96,6 +96,13 @@ def minute_time(log_time: Column | str) -> Column:
     )
 
 
+def exact_minute(log_time: Column | str) -> Column:
+    """``minute_time`` of texts of exactly the form ``yyyy-MM-dd HH:mm``, else
+    null."""
+    text = _col(log_time)
+    return F.when(text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d\z"), minute_time(text))
+
+
 def interval_id(ts: Column | str, seconds: int) -> Column:
     """Index of the ``seconds``-long interval holding ``ts``, counted from the
     epoch: floor(epoch seconds / seconds), in exact integer arithmetic."""

@@ -93,21 +93,26 @@ def additional_rows(source: DataFrame, target: DataFrame, names: Sequence[str] =
 def diff_rows(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """Missing and additional rows of one comparison in a single pass:
     ``side`` ('s1' for missing, 's2' for additional) and the aligned texts,
-    copies kept.
+    copies kept."""
+    out = expand_copies(one_sided_rows(source, target, names), keep=("side",))
+    return out.select("side", *[F.col(f"{ROW}.{n}").alias(n) for n in names])
+
 
-    One full outer join of the two grouped sides finds the rows held by one
-    side only, so both differences come from one join instead of two.
+def one_sided_rows(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Distinct rows held by one side only, with that ``side`` and their
+    number of copies ``n``.
+
+    One full outer join of the two grouped sides finds them, so both
+    differences come from one join instead of two.
     """
     a = row_counts(source, names).withColumnRenamed("n", "n1")
     b = row_counts(target, names).withColumnRenamed("n", "n2")
     one_sided = a.join(b, on=ROW, how="full_outer").where(F.col("n1").isNull() | F.col("n2").isNull())
-    tagged = one_sided.select(
+    return one_sided.select(
         ROW,
         F.when(F.col("n2").isNull(), F.lit("s1")).otherwise(F.lit("s2")).alias("side"),
         F.coalesce(F.col("n1"), F.col("n2")).alias("n"),
     )
-    out = expand_copies(tagged, keep=("side",))
-    return out.select("side", *[F.col(f"{ROW}.{n}").alias(n) for n in names])
 
 
 def diff_counts(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
@@ -159,21 +164,48 @@ def approx_diff_counts(source: DataFrame, target: DataFrame, names: Sequence[str
 def diff_ids_long(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """One row per differing row: ``side`` ('s1' missing, 's2' additional)
     and ``id``, its first-column text.  The long form stays distributed
-    however large the difference is, and both sides come from one join."""
-    return diff_rows(source, target, names).select("side", F.col(names[0]).alias("id"))
+    however large the difference is; past the join only ids travel."""
+    # Summed by id first, so an id on very many rows is spread by its copies.
+    ids = (
+        one_sided_rows(source, target, names)
+        .groupBy("side", F.struct(F.col(ROW)[names[0]].alias("id")).alias(ROW))
+        .agg(F.sum("n").alias("n"))
+    )
+    return expand_copies(ids, keep=("side",)).select("side", f"{ROW}.id")
 
 
 def changed_ids(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """Ids found both among missing and among additional rows, with the
     number of each: rows changed rather than only deleted or added."""
-    longs = diff_ids_long(source, target, names)
-    per = longs.groupBy("id").agg(
-        F.count(F.when(F.col("side") == "s1", F.lit(1))).alias("missing_rows"),
-        F.count(F.when(F.col("side") == "s2", F.lit(1))).alias("additional_rows"),
+    rows = one_sided_rows(source, target, names).select("side", F.col(ROW)[names[0]].alias("id"), "n")
+    per = rows.groupBy("id").agg(
+        F.sum(F.when(F.col("side") == "s1", F.col("n")).otherwise(0)).alias("missing_rows"),
+        F.sum(F.when(F.col("side") == "s2", F.col("n")).otherwise(0)).alias("additional_rows"),
     )
     return per.where((F.col("missing_rows") > 0) & (F.col("additional_rows") > 0))
 
 
+def rows_by_id(df: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Per id: how many different rows it has, and one of them: ``id,
+    versions, row``.  Null ids are left out."""
+    found = row_counts(df, names).withColumn("id", F.col(ROW)[names[0]]).where(F.col("id").isNotNull())
+    return found.groupBy("id").agg(F.count(F.lit(1)).alias("versions"), F.first(ROW).alias(ROW))
+
+
+def changed_fields(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Fields whose texts differ between two stores: ``id, field, value1,
+    value2``, for ids with a single version in each store.  Both inputs come
+    from ``rows_by_id``."""
+    a = source.where(F.col("versions") == 1).select("id", F.col(ROW).alias("a"))
+    b = target.where(F.col("versions") == 1).select("id", F.col(ROW).alias("b"))
+    pairs = F.array(*[
+        F.struct(F.lit(n).alias("field"), F.col("a")[n].alias("value1"), F.col("b")[n].alias("value2"))
+        for n in names
+    ])
+    differing = F.filter(pairs, lambda p: ~p["value1"].eqNullSafe(p["value2"]))
+    return a.join(b, "id").select("id", F.inline(differing))
+
+
 def audit_aggregate(longs: DataFrame) -> DataFrame:
     """One row from the long form (``side, id``): both counts and both
     sorted id lists, empty arrays when there are none, null ids kept."""

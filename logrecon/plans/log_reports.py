@@ -168,25 +168,15 @@ WHERE value IS NULL OR len(string_split(rtrim(value, chr(9)), chr(9))) < 7
 """
 
 
-def split_valid_lines(spark: SparkSession, messages: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
-    """Writes valid messages to ``valid_path`` and invalid ones, with the
-    reason and field count, to their own folder ``quarantine_path``, so
-    that boards downstream read only valid lines.  Returns the quarantine
-    as written."""
-    from logrecon.sinks.files import replace_folder
-
-    replace_folder(logs.valid_lines(messages), valid_path)
-    replace_folder(logs.quarantine(messages), quarantine_path)
-    return spark.read.parquet(quarantine_path)
-
-
 def invalid_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Messages whose line fails validation, with the reason, set aside in
     a quarantine folder under the shared working folder."""
     from logrecon.session import new_work_dir
+    from logrecon.sinks.files import replace_folder
 
-    base = new_work_dir(spark, "quarantine")
-    return split_valid_lines(spark, read_table(spark, root, "log_messages"), f"{base}/valid", f"{base}/quarantine")
+    path = new_work_dir(spark, "quarantine")
+    replace_folder(logs.quarantine(read_table(spark, root, "log_messages")), path)
+    return spark.read.parquet(path)
 
 
 def dedupe_redelivered_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -202,6 +202,42 @@ def duplicate_store_rows(spark: SparkSession, root: str) -> DataFrame:
     return rc.duplicate_ids(store(spark, root, HIVE))
 
 
+def _changed_fields_sql() -> str:
+    pairs = []
+    for one, two in ((HIVE, CASSANDRA), (CASSANDRA, MYSQL)):
+        single = [f"(SELECT * FROM (SELECT DISTINCT * FROM ({_aligned_sql(STORE_TABLES[s])})) "
+                  "QUALIFY count(*) OVER (PARTITION BY id) = 1)" for s in (one, two)]
+        pairs += [
+            f"SELECT '{one}' AS source1, '{two}' AS source2, a.id, '{c}' AS field, a.{c} AS value1, b.{c} AS value2 "
+            f"FROM {single[0]} a JOIN {single[1]} b ON a.id = b.id WHERE a.{c} IS DISTINCT FROM b.{c}"
+            for c in PERSON_COLUMNS if c != "id"
+        ]
+    return " UNION ALL ".join(pairs)
+
+
+CHANGED_FIELDS_SQL = _changed_fields_sql()
+
+
+def changed_fields(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that differ between neighbouring stores, with both values.
+    Ids that a store holds in several versions cannot be compared; they are
+    listed in a folder beside the result."""
+    from logrecon.session import new_work_dir
+
+    base = new_work_dir(spark, "changed-fields")
+    versions = {}
+    for name in STORE_TABLES:
+        rc.rows_by_id(store(spark, root, name)).write.parquet(f"{base}/versions/{name}")
+        versions[name] = spark.read.parquet(f"{base}/versions/{name}")
+        (versions[name].where(F.col("versions") > 1).select(F.lit(name).alias("store"), "id", "versions")
+         .write.mode("append").parquet(f"{base}/uncompared"))
+    first, second = [
+        rc.changed_fields(versions[a], versions[b]).select(F.lit(a).alias("source1"), F.lit(b).alias("source2"), "*")
+        for a, b in ((HIVE, CASSANDRA), (CASSANDRA, MYSQL))
+    ]
+    return first.unionByName(second)
+
+
 def _canonical_sql(table: str) -> str:
     parts = " || ',' || ".join(f"coalesce({n}, 'null')" for n in PERSON_COLUMNS)
     return f"SELECT '[' || {parts} || ']' AS line FROM ({_aligned_sql(table)})"
@@ -260,6 +296,6 @@ def canonical_rows(spark: SparkSession, root: str) -> DataFrame:
     from logrecon.sinks.files import write_text_partitions
 
     out = new_work_dir(spark, "canonical-rows")
-    write_text_partitions(canonical_rows_of(spark, root), out, by="store", column="line")
+    write_text_partitions(canonical_rows_of(spark, root), out, by=("store",), column="line")
     back = spark.read.option("lineSep", "\n").text(out)
     return back.select("store", F.col("value").alias("line"))

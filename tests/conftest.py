@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "log_messages", "log_files", "persons_hive", "persons_cassandra", "persons_mysql",
     "person_csv", "flume_events", "image_files", "socket_lines",
+    "landed_messages",
 )
 
 
