@@ -111,11 +111,8 @@ def filter_status(df: DataFrame, minimum: int = 300, column: str = "status") ->
 
 def error_lines(df: DataFrame, minimum: int = 300, keep: Sequence[str] = MESSAGE_ID) -> DataFrame:
     """Valid lines whose status is at least ``minimum``, with the raw line."""
-    p = parsed_fields(df, keep)
-    return (
-        p.select(*keep, "status", status_code("status").alias("status_code"), "value")
-        .where(F.col("status_code") >= F.lit(minimum))
-    )
+    p = filter_status(parsed_fields(df, keep), minimum)
+    return p.select(*keep, "status", status_code("status").alias("status_code"), "value")
 
 
 def invalid_reason(value: Column | str = "value") -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrecon.functions.logline import split_fields, status_code
-from logrecon.operators.logs import parsed_fields
+from logrecon.operators.logs import filter_contains, parsed_fields
 
 TOP_N = 10
 
@@ -170,7 +170,7 @@ def filtered_frequency(lines: DataFrame, needle: str, key: int = 4, match: int =
     """
     need = max(key, match) + 1
     f = lines.select(split_fields("value").alias("_f")).where(F.size("_f") >= F.lit(need))
-    hits = f.where(F.get("_f", match).contains(F.lit(needle))).select(F.get("_f", key).alias("status"))
+    hits = filter_contains(f.select(F.get("_f", key).alias("status"), F.get("_f", match).alias("text")), "text", needle)
     return sort_by_count(count_by_key(hits, "status"), "status")
 
 

@@ -103,16 +103,36 @@ def delete_where(target: DataFrame, condition: Column) -> DataFrame:
     return target.where(~F.coalesce(condition, F.lit(False)))
 
 
-def rows_without_match(df: DataFrame, other: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
-    """Rows of ``df``, in their own columns and types, whose aligned text has
-    no equal aligned row in ``other``."""
-    keyed = df.withColumn(ROW, _aligned_struct(df, names))
-    probe = align(other, names).select(row_struct(names).alias(ROW)).distinct()
-    return keyed.join(probe, on=ROW, how="left_anti").drop(ROW)
+TARGET_ONLY, SOURCE_ONLY, BOTH = 1, 2, 3
 
 
-def _aligned_struct(df: DataFrame, names: Sequence[str]) -> Column:
-    return F.struct(*[df[c].cast("string").alias(n) for c, n in zip(df.columns, names)])
+def _repaired(target: DataFrame, source: DataFrame, keys: Sequence[str], names: Sequence[str],
+              delete: bool, insert: bool) -> DataFrame:
+    """``target`` after one comparison with ``source``.
+
+    Each distinct aligned row is marked with the sides that hold it, then read
+    back into the target's types.  Of the rows that share a key one decides: a
+    missing row is written, else an additional one deletes the key, else the
+    row that both sides hold stays.  Each side is read once, and copies
+    collapse before either shuffle.
+    """
+    def held(df: DataFrame, side: int) -> DataFrame:
+        return align(df, names).select(row_struct(names).alias(ROW), F.lit(side).alias("sides"))
+
+    rows = held(target, TARGET_ONLY).unionAll(held(source, SOURCE_ONLY)).groupBy(ROW).agg(F.bit_or("sides").alias("sides"))
+    fields = target.schema.fields
+    typed = rows.select(
+        "sides", *[F.col(f"{ROW}.{n}").try_cast(f.dataType).alias(f.name) for n, f in zip(names, fields)])
+    for k in keys:
+        typed = typed.where(F.col(k).isNotNull())
+    if not insert:
+        typed = typed.where(F.col("sides") != SOURCE_ONLY)
+    deletes = (F.col("sides") == TARGET_ONLY) & F.lit(delete)
+    weight = F.when(F.col("sides") == SOURCE_ONLY, 3).when(deletes, 2).otherwise(1)
+    rest = [f.name for f in fields if f.name not in keys]
+    decided = typed.groupBy(*keys).agg(F.max(F.struct(weight.alias("_weight"), *rest)).alias("_r"))
+    return decided.where(F.col("_r._weight") != 2).select(
+        *[F.col(f.name if f.name in keys else f"_r.{f.name}") for f in fields])
 
 
 def repair_delete(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -123,20 +143,7 @@ def repair_delete(target: DataFrame, source: DataFrame, keys: Sequence[str],
     Deleting by the full key (not by id alone) keeps good rows that only
     share an id with a bad one.
     """
-    keys = list(keys)
-    bad = rows_without_match(target, source, names).select(*keys).distinct()
-    return target.join(bad, on=keys, how="left_anti").select(*target.columns)
-
-
-def _as_target_rows(rows: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` converted by position to the target's names and types, keeping
-    only rows whose key columns all convert."""
-    converted = rows.select(
-        *[rows[c].try_cast(f.dataType).alias(f.name) for c, f in zip(rows.columns, target.schema.fields)]
-    )
-    for k in keys:
-        converted = converted.where(F.col(k).isNotNull())
-    return converted
+    return _repaired(target, source, keys, names, delete=True, insert=False)
 
 
 def repair_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -147,9 +154,7 @@ def repair_insert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     Rows whose key columns do not convert (null after conversion) cannot be
     keyed and are skipped; of rows sharing a key, one is written.
     """
-    # Copies of a source row write the same row, so they collapse first.
-    missing = rows_without_match(source.distinct(), target, names)
-    return replace_rows(target, _as_target_rows(missing, target, keys), keys)
+    return _repaired(target, source, keys, names, delete=False, insert=True)
 
 
 def store_repair(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -157,7 +162,4 @@ def store_repair(target: DataFrame, source: DataFrame, keys: Sequence[str],
     """Makes ``target`` agree with ``source``: deletes its additional rows
     by key, then writes the missing rows.  Both differences are taken
     against the original target."""
-    keys = list(keys)
-    cleaned = repair_delete(target, source, keys, names)
-    missing = rows_without_match(source.distinct(), target, names)
-    return replace_rows(cleaned, _as_target_rows(missing, target, keys), keys)
+    return _repaired(target, source, keys, names, delete=True, insert=True)

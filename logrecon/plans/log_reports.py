@@ -224,22 +224,6 @@ def select_tsv_fields(spark: SparkSession, root: str) -> DataFrame:
     return logs.select_fields(read_table(spark, root, "log_files"), (4, 5), "\t", keep=("path", "line_no"))
 
 
-FREQUENCY_NEEDLE = "0"
-
-FILTERED_FREQUENCY_SQL = """
-WITH f AS (SELECT string_split(rtrim(value, chr(9)), chr(9)) AS f FROM log_files),
-c AS (SELECT f[5] AS status, count(*) AS count FROM f
-      WHERE len(f) >= 6 AND contains(f[6], '0') GROUP BY f[5])
-SELECT CAST(row_number() OVER (ORDER BY count DESC, status) AS INTEGER) AS rank, count, status FROM c
-"""
-
-
-def filtered_frequency(spark: SparkSession, root: str, needle: str = FREQUENCY_NEEDLE) -> DataFrame:
-    """Statuses of landed lines whose user agent contains ``needle``,
-    counted and ranked, every group."""
-    return ranking.filtered_frequency(read_table(spark, root, "log_files"), needle)
-
-
 BUSIEST_CLIENTS_SQL = fields_sql() + """
 , c AS (SELECT batch_id, ip, count(*) AS count FROM v GROUP BY batch_id, ip)
 SELECT batch_id, CAST(rank AS INTEGER) AS rank, ip, count FROM (

@@ -8,29 +8,34 @@ s1 with s2), never the first with the last.  Layout under ``output``:
 * ``export/<store>``     the snapshot as ``[v1,...]`` text lines
 * ``diff/<s1>-Vs-<s2>/rows`` and ``.../text``  differing rows as Parquet and
   as text, in ``side=s1`` (missing) and ``side=s2`` (additional) folders
-* ``audit/summary`` and ``audit/diff_details``  audit tables, partitioned by
-  run id, so writing a run's rows replaces that run (an upsert by run id and
-  minute) and keeps other runs
+* ``audit/summary`` and ``audit/diff_details``  the audit tables of the
+  catalog, created if absent and partitioned by run id, so writing a run's
+  rows replaces that run (an upsert by run id and minute) and keeps other runs
 
 Output folders of the previous run are replaced by overwriting writes.
 """
 
 from __future__ import annotations
 
+import sys
 import time
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrecon.functions.rows import PERSON_COLUMNS, bracketed
 from logrecon.operators import reconcile as rc
-from logrecon.sinks.files import write_partitions, write_text
+from logrecon.sinks.files import write_text
+from logrecon.sinks.tables import ensure_table, upsert_by_partition
+from logrecon.sources.connectors import read_cassandra, read_catalog, read_jdbc
 
-SUMMARY_COLUMNS = ("runid", "source1", "source2", "totalrecords", "timetaken",
-                   "diff_s2_missing", "diff_s2_additional", "time")
-DETAILS_COLUMNS = ("runid", "source1", "source2", "s1_ids", "s2_ids", "time")
+AUDIT_TABLES = {
+    "summary": "runid STRING, source1 STRING, source2 STRING, totalrecords BIGINT, timetaken STRING, "
+               "diff_s2_missing BIGINT, diff_s2_additional BIGINT, time TIMESTAMP",
+    "diff_details": "runid STRING, source1 STRING, source2 STRING, s1_ids ARRAY<STRING>, s2_ids ARRAY<STRING>, time TIMESTAMP",
+}
 
 
 def snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -83,8 +88,9 @@ def reconcile_chain(
     stores: Sequence[tuple[str, DataFrame]],
     output: str,
     run_time: datetime,
+    database: str,
 ) -> DataFrame:
-    """Runs the chain and returns one audit row per compared pair:
+    """Runs the chain, keeps its audit rows in ``database`` and returns one audit row per compared pair:
     ``runid, source1, source2, totalrecords, timetaken, diff_s2_missing,
     diff_s2_additional, s1_ids, s2_ids, time``."""
     output = output.rstrip("/")
@@ -104,19 +110,42 @@ def reconcile_chain(
     summary_df, details_df = summaries[0], details[0]
     for s, d in zip(summaries[1:], details[1:]):
         summary_df, details_df = summary_df.unionByName(s), details_df.unionByName(d)
-    write_partitions(summary_df, f"{output}/audit/summary", by=("runid",))
-    write_partitions(details_df, f"{output}/audit/diff_details", by=("runid",))
-    return audit_rows(spark, output, [rc.run_id(run_time, n1, n2) for (n1, _), (n2, _) in zip(stores, stores[1:])])
+    for name, rows in (("summary", summary_df), ("diff_details", details_df)):
+        ensure_table(spark, f"{database}.{name}", AUDIT_TABLES[name], f"{output}/audit/{name}",
+                     partitioned_by=("runid",), database_location=f"{output}/audit")
+        upsert_by_partition(spark, f"{database}.{name}", rows)
+    return audit_rows(spark, database, [rc.run_id(run_time, n1, n2) for (n1, _), (n2, _) in zip(stores, stores[1:])])
 
 
-def audit_rows(spark: SparkSession, output: str, run_ids: Sequence[str] | None = None) -> DataFrame:
+def audit_rows(spark: SparkSession, database: str, run_ids: Sequence[str] | None = None) -> DataFrame:
     """Summary and details audit rows joined by run, as stored."""
-    s = spark.read.parquet(f"{output}/audit/summary").select(*SUMMARY_COLUMNS)
-    d = spark.read.parquet(f"{output}/audit/diff_details").select("runid", "s1_ids", "s2_ids")
+    s, d = spark.table(f"{database}.summary"), spark.table(f"{database}.diff_details")
     if run_ids is not None:
         s = s.where(F.col("runid").isin(list(run_ids)))
-    j = s.join(d, on="runid", how="left")
-    return j.select(
+    return s.join(d.select("runid", "s1_ids", "s2_ids"), on="runid", how="left").select(
         "runid", "source1", "source2", "totalrecords", "timetaken",
         "diff_s2_missing", "diff_s2_additional", "s1_ids", "s2_ids", "time",
     )
+
+
+def read_store(spark: SparkSession, where: str) -> DataFrame:
+    """A store by its address: ``catalog:<table>``, ``cassandra:<keyspace>.<table>``
+    or ``jdbc:<rest of the url>#<table>``."""
+    kind, _, rest = where.partition(":")
+    if kind == "catalog":
+        return read_catalog(spark, rest)
+    if kind == "cassandra":
+        return read_cassandra(spark, *rest.split(".", 1))
+    if kind == "jdbc":
+        return read_jdbc(spark, *where.rsplit("#", 1))
+    raise ValueError(f"unknown kind of store: {where}")
+
+
+def main_chain(argv: Sequence[str] | None = None) -> None:
+    """``output database name=address name=address ...``, neighbours compared in the order given."""
+    from logrecon.session import build_session
+
+    output, database, *stores = argv or sys.argv[1:]
+    spark = build_session("reconcile-chain")
+    named = [(s.split("=", 1)[0], read_store(spark, s.split("=", 1)[1])) for s in stores]
+    reconcile_chain(spark, named, output, datetime.now(timezone.utc), database).show(truncate=False)

@@ -248,16 +248,6 @@ CANONICAL_ROWS_SQL = " UNION ALL ".join(
 )
 
 
-def canonical_rows_of(spark: SparkSession, root: str) -> DataFrame:
-    """Every copy's rows as export text, with the store name."""
-    parts = [rc.canonical_lines(store(spark, root, n)).select(F.lit(n).alias("store"), "line")
-             for n in STORE_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _restore_sql() -> str:
     body = "string_split(substr(line, 2, length(line) - 2), ',')"
     cols = []
@@ -285,7 +275,10 @@ def reconcile_chain(spark: SparkSession, root: str) -> DataFrame:
     from logrecon.session import new_work_dir
 
     stores = [(n, store(spark, root, n)) for n in (HIVE, CASSANDRA, MYSQL)]
-    return reconcile_jobs.reconcile_chain(spark, stores, new_work_dir(spark, "reconcile-chain"), REPORT_RUN_TIME)
+    output = new_work_dir(spark, "reconcile-chain")
+    # A database for each folder, so that a later run cannot change this one's rows.
+    database = "audit_" + output.rsplit("-", 1)[1]
+    return reconcile_jobs.reconcile_chain(spark, stores, output, REPORT_RUN_TIME, database)
 
 
 def canonical_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -293,9 +286,10 @@ def canonical_rows(spark: SparkSession, root: str) -> DataFrame:
     folder (replacing any previous export there), read back with the store
     name."""
     from logrecon.session import new_work_dir
-    from logrecon.sinks.files import write_text_partitions
+    from logrecon.sinks.files import write_text
 
     out = new_work_dir(spark, "canonical-rows")
-    write_text_partitions(canonical_rows_of(spark, root), out, by=("store",), column="line")
+    for name in STORE_TABLES:
+        write_text(rc.canonical_lines(store(spark, root, name)), f"{out}/store={name}")
     back = spark.read.option("lineSep", "\n").text(out)
     return back.select("store", F.col("value").alias("line"))

@@ -15,37 +15,30 @@ from logrecon.operators import reconcile as rc
 from logrecon.operators import tables as tb
 from logrecon.plans.reconcile_reports import CASSANDRA, HIVE, MYSQL, store
 from logrecon.session import new_work_dir
-from logrecon.sinks.files import write_partitions
+from logrecon.sinks.files import materialize, write_partitions
 
 CASSANDRA_KEY = ("id", "country", "age")
 MYSQL_KEY = ("id",)
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Writes ``df`` to a new folder and returns the table read back."""
-    path = new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def repair_delete(spark: SparkSession, root: str) -> DataFrame:
     """Cassandra without the rows found additional against Hive, deleted by
     the full key (id, country, age)."""
     out = tb.repair_delete(store(spark, root, CASSANDRA), store(spark, root, HIVE), CASSANDRA_KEY)
-    return materialize(spark, out, "repair-delete")
+    return materialize(out, new_work_dir(spark, "repair-delete"))
 
 
 def repair_insert(spark: SparkSession, root: str) -> DataFrame:
     """Cassandra with the Hive rows it misses written in as whole rows."""
     out = tb.repair_insert(store(spark, root, CASSANDRA), store(spark, root, HIVE), CASSANDRA_KEY)
-    return materialize(spark, out, "repair-insert")
+    return materialize(out, new_work_dir(spark, "repair-insert"))
 
 
 def store_repair(spark: SparkSession, root: str) -> DataFrame:
     """Cassandra made to agree with Hive: additional rows deleted by key,
     then missing rows written."""
     out = tb.store_repair(store(spark, root, CASSANDRA), store(spark, root, HIVE), CASSANDRA_KEY)
-    return materialize(spark, out, "store-repair")
+    return materialize(out, new_work_dir(spark, "store-repair"))
 
 
 def repair_chain(spark: SparkSession, root: str) -> DataFrame:
@@ -55,10 +48,10 @@ def repair_chain(spark: SparkSession, root: str) -> DataFrame:
     from logrecon.plans.reconcile_reports import REPORT_RUN_TIME
 
     cass = store(spark, root, CASSANDRA)
-    fixed_cass = materialize(spark, tb.store_repair(cass, store(spark, root, HIVE), CASSANDRA_KEY),
-                             "repaired-cassandra")
+    fixed_cass = materialize(tb.store_repair(cass, store(spark, root, HIVE), CASSANDRA_KEY),
+                             new_work_dir(spark, "repaired-cassandra"))
     mysql = store(spark, root, MYSQL)
-    fixed_mysql = materialize(spark, tb.store_repair(mysql, fixed_cass, MYSQL_KEY), "repaired-mysql")
+    fixed_mysql = materialize(tb.store_repair(mysql, fixed_cass, MYSQL_KEY), new_work_dir(spark, "repaired-mysql"))
     summaries = rc.diff_summary(store(spark, root, HIVE), fixed_cass, HIVE, CASSANDRA, REPORT_RUN_TIME).unionByName(
         rc.diff_summary(fixed_cass, fixed_mysql, CASSANDRA, MYSQL, REPORT_RUN_TIME)
     )

@@ -15,22 +15,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrecon.operators import events, payloads, ranking, words
-from logrecon.sinks.files import write_single_text_file
+from logrecon.session import new_work_dir
+from logrecon.sinks.files import materialize, write_single_text_file
 from logrecon.sources.files import read_text
 from logrecon.sources.tables import read_table
 
 # Frequency table ----------------------------------------------------------
 
 
-def frequency_job(spark: SparkSession, input_path: str, output_path: str, needle: str) -> DataFrame:
-    """Counts field 4 of the tab-separated lines under ``input_path`` whose
-    field 5 contains ``needle`` and writes ``(count,key)`` lines, largest
-    first, as one text file.  Returns the ranked table."""
-    ranked = ranking.filtered_frequency(read_text(spark, input_path, recursive=True), needle)
+FREQUENCY_NEEDLE = "0"
+
+FILTERED_FREQUENCY_SQL = """
+WITH f AS (SELECT string_split(rtrim(value, chr(9)), chr(9)) AS f FROM log_files),
+c AS (SELECT f[5] AS status, count(*) AS count FROM f
+      WHERE len(f) >= 6 AND contains(f[6], '0') GROUP BY f[5])
+SELECT CAST(row_number() OVER (ORDER BY count DESC, status) AS INTEGER) AS rank, count, status FROM c
+"""
+
+
+def write_frequency(lines: DataFrame, output_path: str, needle: str) -> DataFrame:
+    """Counts field 4 of tab-separated lines whose field 5 contains ``needle``
+    and writes ``(count,key)`` lines, largest first, as one text file.
+    Returns the ranked table, which is computed once."""
+    spark = lines.sparkSession
+    ranked = materialize(ranking.filtered_frequency(lines, needle), new_work_dir(spark, "frequency-table"))
     write_single_text_file(ranking.frequency_text(ranked), output_path, ["rank"])
     return ranked
 
 
+def frequency_job(spark: SparkSession, input_path: str, output_path: str, needle: str) -> DataFrame:
+    """``write_frequency`` over the text files under ``input_path``."""
+    return write_frequency(read_text(spark, input_path, recursive=True), output_path, needle)
+
+
+def filtered_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Statuses of landed lines whose user agent contains the needle, counted,
+    ranked and written as one text file."""
+    return write_frequency(read_table(spark, root, "log_files"), new_work_dir(spark, "frequency"), FREQUENCY_NEEDLE)
+
+
 def main_frequency(argv: Sequence[str] | None = None) -> None:
     """``master input output needle``."""
     from logrecon.session import build_session
@@ -51,9 +74,9 @@ def snapshot_path(prefix: str, epoch_ms: int | None = None) -> str:
 def copy_text_snapshot(spark: SparkSession, input_path: str, prefix: str, epoch_ms: int | None = None) -> str:
     """Copies every line under ``input_path`` unchanged to a new folder named
     ``prefix`` + epoch milliseconds; returns that folder.  The copy runs in
-    parallel over the input's splits."""
+    parallel over the input's splits and keeps byte-order marks."""
     out = snapshot_path(prefix, epoch_ms)
-    read_text(spark, input_path, recursive=True).write.option("lineSep", "\n").text(out)
+    read_text(spark, input_path, recursive=True, keep_marks=True).write.option("lineSep", "\n").text(out)
     return out
 
 

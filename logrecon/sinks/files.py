@@ -77,6 +77,13 @@ def replace_folder(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("overwrite").format(fmt).save(path)
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that it is computed once
+    and its lineage ends there."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_folder(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
     """A folder written by these sinks; an absent folder with a schema reads
     as empty.  Any other fault in reading is raised."""

@@ -73,6 +73,17 @@ def read_cassandra(spark: SparkSession, keyspace: str, table: str, **options: st
     )
 
 
+def write_cassandra(rows: DataFrame, keyspace: str, table: str, **options: str) -> None:
+    """Writes ``rows`` into a Cassandra table, where a row replaces the columns
+    it names of the row with its key."""
+    (
+        rows.write.format("org.apache.spark.sql.cassandra")
+        .options(keyspace=keyspace, table=table, **options)
+        .mode("append")
+        .save()
+    )
+
+
 def jdbc_options(
     url: str,
     table: str,

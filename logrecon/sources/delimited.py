@@ -1,6 +1,6 @@
 """Comma-separated person exports, read two ways.
 
-* ``parse_quoted_lines`` honours double quotes ('""' inside quotes is one
+* ``quoted_fields`` honours double quotes ('""' inside quotes is one
   quote), reads ``\\N`` as null and rejects lines it cannot read: a wrong
   field count or an unbalanced quote.
 * ``define_plain_table`` exposes files as a table split at every comma, with
@@ -29,41 +29,41 @@ _FIELDS = f",({_FIELD})"
 NULL_MARK = "\\N"
 
 
-def parse_quoted_lines(
-    lines: DataFrame,
-    names: Sequence[str],
-    keep: Sequence[str] = ("path", "line_no"),
-    column: str = "value",
-) -> tuple[DataFrame, DataFrame]:
-    """Splits comma-separated lines into ``names`` columns.
+def quoted_fields(lines: DataFrame, count: int, keep: Sequence[str] = ("path", "line_no"), column: str = "value") -> DataFrame:
+    """Splits comma-separated lines: ``keep``, the line as ``value``, its
+    ``fields`` and, where it does not read as ``count`` fields, a ``reason``.
 
     One trailing carriage return is dropped and empty lines are skipped.
-    Returns ``(accepted, rejected)``: accepted rows hold ``keep``, the text
-    fields and the line as ``_text``; rejected rows hold ``keep``, the line
-    and a reason.
     """
-    n = len(names)
     line = F.regexp_replace(F.col(column), "\r\\z", "")
-    base = lines.select(*keep, F.col(column).alias("_raw"), line.alias("_line")).where(F.col("_line") != "")
     led = F.concat(F.lit(","), F.col("_line"))
-    base = base.select(
-        *keep, "_raw", "_line",
-        F.when(led.rlike(_LINE), F.regexp_extract_all(led, F.lit(_FIELDS), 1)).alias("_f"),
+    fields = F.when(led.rlike(_LINE), F.regexp_extract_all(led, F.lit(_FIELDS), 1))
+    split = (
+        lines.select(*keep, F.col(column).alias("value"), line.alias("_line"))
+        .where(F.col("_line") != "")
+        .select(*keep, "value", fields.alias("fields"))
     )
     reason = (
-        F.when(F.col("_f").isNull(), F.lit("unbalanced quote"))
-        .when(F.size("_f") != F.lit(n), F.lit("field count"))
+        F.when(F.col("fields").isNull(), F.lit("unbalanced quote"))
+        .when(F.size("fields") != F.lit(count), F.lit("field count"))
     )
-    tagged = base.withColumn("_reason", reason)
-    accepted = tagged.where(F.col("_reason").isNull()).select(
+    return split.withColumn("reason", reason)
+
+
+def parse_quoted_lines(
+    split: DataFrame, names: Sequence[str], keep: Sequence[str] = ("path", "line_no")
+) -> tuple[DataFrame, DataFrame]:
+    """``(accepted, rejected)`` lines of ``quoted_fields``.
+
+    Accepted rows hold ``keep``, the text fields under ``names`` and the line
+    as ``_text``; rejected rows hold ``keep``, the line and the reason.
+    """
+    accepted = split.where(F.col("reason").isNull()).select(
         *keep,
-        *[_clean(F.get("_f", i)).alias(name) for i, name in enumerate(names)],
-        F.col("_raw").alias("_text"),
-    )
-    rejected = tagged.where(F.col("_reason").isNotNull()).select(
-        *keep, F.col("_raw").alias("value"), F.col("_reason").alias("reason")
+        *[_clean(F.get("fields", i)).alias(name) for i, name in enumerate(names)],
+        F.col("value").alias("_text"),
     )
-    return accepted, rejected
+    return accepted, split.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
 
 
 def _clean(f: Column) -> Column:
@@ -107,6 +107,11 @@ def define_plain_table(
         f"CREATE TABLE {lines_table} (value STRING) USING text "
         f"OPTIONS (lineSep '\\n', recursiveFileLookup 'true') LOCATION '{location}'"
     )
-    view = plain_split(spark.table(lines_table), names, typed)
-    view.createOrReplaceTempView(name)
+    cells = [f"nullif(get(p, {i}), '\\\\N')" for i in range(len(names))]
+    typed = typed or {}
+    columns = [f"try_cast({v} AS {typed[n]}) AS {n}" if n in typed else f"{v} AS {n}" for n, v in zip(names, cells)]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} "
+        f"FROM (SELECT split(value, ',', -1) AS p FROM {lines_table})"
+    )
     return spark.table(name)

@@ -6,6 +6,7 @@ import base64
 import csv
 import io
 import os
+import re
 
 import duckdb
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from logrecon.operators import reconcile
 from logrecon.plans import person_files, reconcile_reports as rr, table_jobs as tj, text_jobs as tx
 from logrecon.sources.tables import read_table
+from tests.conftest import rows_of_spark
 
 SCALES = ["sf0.001", "odd"]
 
@@ -51,7 +53,14 @@ def test_repair_delete_and_insert(spark, scale):
     root = root_of(scale)
     hive = read_table(spark, root, "persons_hive")
     assert reconcile.additional_rows(hive, tj.repair_delete(spark, root)).count() == 0
+    # Deleted rows are exactly those whose key an additional row has.
+    cass, key = read_table(spark, root, "persons_cassandra"), ["id", "country", "age"]
+    bad = reconcile.additional_rows(hive, cass).selectExpr("cast(id as bigint) id", "country", "cast(age as int) age")
+    assert rows_of_spark(tj.repair_delete(spark, root)) == rows_of_spark(cass.join(bad, key, "left_anti").select(*cass.columns))
     inserted = tj.repair_insert(spark, root)
+    keyed = reconcile.missing_rows(hive, cass).selectExpr("try_cast(id as bigint) id", "country", "try_cast(age as int) age").dropna().distinct()
+    assert inserted.join(keyed, key).count() == keyed.count()
+    assert rows_of_spark(inserted.join(keyed, key, "left_anti").select(*cass.columns)) == rows_of_spark(cass.join(keyed, key, "left_anti").select(*cass.columns))
     assert inserted.groupBy("id", "country", "age").count().where("count > 1").count() == 0
 
 
@@ -67,6 +76,13 @@ def test_upsert_and_insert_rows(spark, scale):
         f"UNION ALL SELECT id FROM '{root}/persons_cassandra.parquet')"
     ).fetchall()[0][0]
     assert up.count() == ids and ins.count() == ids
+    mysql, cass = (read_table(spark, root, f"persons_{n}") for n in ("mysql", "cassandra"))
+    written = up.join(cass.selectExpr("id", "city c", "country n", "cast(age as string) a"), "id")
+    assert written.where("city <=> c AND country <=> n AND age <=> a").select("id").distinct().count() == cass.select("id").distinct().count()
+    other = [c for c in mysql.columns if c not in ("city", "country", "age")]
+    assert rows_of_spark(up.join(mysql, "id", "left_semi").select(*other)) == rows_of_spark(mysql.select(*other))
+    assert rows_of_spark(ins.join(mysql, "id", "left_semi")) == rows_of_spark(mysql)
+    assert ins.join(mysql, "id", "left_anti").where("city IS NOT NULL OR country IS NULL").isEmpty()
 
 
 def _brute_csv(rows):
@@ -102,6 +118,33 @@ def test_person_csv_load_matches_python_reader(spark, scale):
         assert got[pid] == vals[1:], pid
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_loaders_differ_as_in_python(spark, scale):
+    root = root_of(scale)
+    lines = duckdb.sql(f"SELECT path, line_no, value FROM '{root}/person_csv.parquet'").fetchall()
+
+    def whole(text):
+        return int(text) if text is not None and re.fullmatch(r"\s*[+-]?[0-9]+\s*", text) else None
+
+    text = lambda row: tuple(None if v is None else str(v) for v in row)
+    hive, wide, relational = [], {}, {}
+    for path, line_no, value in sorted(lines, key=lambda r: r[:2]):
+        row = [None if f == "\\N" else f for f in value.split(",")[:28]]
+        row += [None] * (28 - len(row))
+        row[14] = whole(row[14])
+        hive.append(text(row))
+        for row in _brute_csv([(path, line_no, value)]).values():
+            row[0] = int(row[0])
+            relational[row[0]] = text(row)
+            age, code = whole(row[14]), whole(row[17])
+            if row[10] is not None and age is not None and (row[17] is None or code is not None):
+                wide[row[0], row[10], age] = text([*row[:14], age, *row[15:17], code, *row[18:]])
+    stores = [hive, list(wide.values()), list(relational.values())]
+    want = [(len(a), len(b), sum(r not in set(b) for r in a), sum(r not in set(a) for r in b)) for a, b in zip(stores, stores[1:])]
+    got = person_files.load_and_compare_stores(spark, root).orderBy("source2").collect()
+    assert [tuple(r)[2:] for r in got] == want
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_payloads(spark, scale):
     root = root_of(scale)

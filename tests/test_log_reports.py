@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logrecon.plans import log_reports as lr
+from logrecon.plans import text_jobs as tx
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -26,7 +27,7 @@ CASES = [
     (lr.valid_log_lines, lr.VALID_LOG_LINES_SQL),
     (lr.url_totals, lr.URL_TOTALS_SQL),
     (lr.select_tsv_fields, lr.SELECT_TSV_FIELDS_SQL),
-    (lr.filtered_frequency, lr.FILTERED_FREQUENCY_SQL),
+    (tx.filtered_frequency, tx.FILTERED_FREQUENCY_SQL),
 ]
 
 

@@ -159,7 +159,7 @@ def test_csv_readers(spark):
         [("f", 1, '1,"A, B",21'), ("f", 2, 'x,"open,3'), ("f", 3, ",\\N,\r"), ("f", 4, "")],
         "path string, line_no bigint, value string",
     )
-    ok, bad = delimited.parse_quoted_lines(lines, ("id", "name", "age"))
+    ok, bad = delimited.parse_quoted_lines(delimited.quoted_fields(lines, 3), ("id", "name", "age"))
     assert [(r.id, r.name, r.age) for r in ok.orderBy("line_no").collect()] == [("1", "A, B", "21"), ("", None, "")]
     assert [r.line_no for r in bad.collect()] == [2]
     plain = delimited.plain_split(lines.where("line_no = 1"), ("id", "name", "age"), {"age": "int"}).first()

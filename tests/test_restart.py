@@ -60,6 +60,33 @@ def test_batches_in_parts_equal_one_pass(spark):
     assert outputs(parts) == want
 
 
+def test_deliveries_count_each_message_once(spark):
+    """Deliveries that split a batch, repeat messages and run twice, and each board's own folder."""
+    import duckdb
+    from pyspark.sql import functions as F
+
+    from logrecon.sinks.files import read_folder
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = read_table(spark, root, "landed_messages")
+    paths = [r[0] for r in duckdb.sql(f"SELECT DISTINCT path FROM '{root}/landed_messages.parquet' ORDER BY path").fetchall()]
+    half = paths[len(paths) // 2]
+
+    def boards(steps):
+        base = new_work_dir(spark, "deliveries")
+        handle = jobs.delivery_handler(base, BatchClock(3600))
+        for part, epoch in steps:
+            handle(part, epoch)
+        texts = {b: [r.value for r in read_folder(spark, f"{base}/boards/{b}", fmt="text").collect()] for b in ("url", "error_type")}
+        return rows_of_spark(jobs.read_boards(spark, f"{base}/history")), texts, rows_of_spark(jobs.read_archive(spark, f"{base}/archive"))
+
+    early, late = rows.where(F.col("path") < half), rows.where(F.col("path") >= half)
+    want = boards([(rows, 0)])
+    assert boards([(early, 0), (late, 1), (late, 1), (early, 2)]) == want
+    newest = max(r[1] for r in want[0])
+    assert want[1]["url"] == [f"({r[4]},{r[5]})" for r in sorted(want[0], key=lambda r: r[2]) if r[0] == "url" and r[1] == newest]
+
+
 def test_serving_table_keeps_rows_on_empty_batch(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     base = new_work_dir(spark, "serving")

@@ -55,6 +55,17 @@ def test_snapshot_copy_names_folder_by_millis(spark):
     assert [r.value for r in read_text(spark, out).collect()] == ["x\r", "x\r"]
 
 
+def test_marks_at_the_start_of_files_are_kept(spark, tmp_path):
+    # Made-up files: a mark first, a mark without a last line feed, a mark alone, and none.
+    texts = ["\ufeffone\ntwo\n", "\ufeffthree", "\ufeff\nfour\n", "five\n\ufeffsix\n\n"]
+    for i, t in enumerate(texts):
+        (tmp_path / f"{i}.txt").write_text(t, encoding="utf-8", newline="")
+    want = sorted(["\ufeffone", "two", "\ufeffthree", "\ufeff", "four", "five", "\ufeffsix", ""])
+    assert sorted(r.value for r in read_text(spark, str(tmp_path), keep_marks=True).collect()) == want
+    out = text_jobs.copy_text_snapshot(spark, str(tmp_path), new_work_dir(spark, "marks") + "-")
+    assert sorted(r.value for r in read_text(spark, out, keep_marks=True).collect()) == want
+
+
 def test_partition_overwrite_replaces_only_given_batches(spark):
     path = new_work_dir(spark, "parts")
     a = spark.createDataFrame([(1, "a"), (2, "b")], "batch_id bigint, v string")
