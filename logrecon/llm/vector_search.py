@@ -47,28 +47,46 @@ def chance_seen(ratio: float) -> float:
     return 1 - math.exp(-half) * sum(half**i / math.factorial(i) for i in range(DIMENSIONS // 2)) if half < 700 else 1.0
 
 
-def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, sure: float) -> list[tuple[int, int, float]]:
-    """(query, neighbour, distance) of up to ``k`` neighbours for each query."""
+def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, sure: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Queries' places, their up to ``k`` neighbours' ids, and the distances.
+
+    Every query takes the leaves from near to far, in turns that double.  In a
+    turn each leaf is compared with all queries that have come to it at once.
+    """
     matrix = projection(vectors.shape[1])
     leaves, low, high = kd_leaves(vectors @ matrix)
     enough = next(x for x in np.arange(0.1, 200, 0.1) if chance_seen(x) >= sure)
-    found = []
-    for query, own, shadow in zip(queries, query_ids.tolist(), queries @ matrix, strict=True):
-        gap = np.maximum(np.maximum(low - shadow, shadow - high), 0)
-        gap = (gap * gap).sum(1)
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0)
-        for leaf in np.argsort(gap, kind="stable").tolist():
-            if len(best) == k and gap[leaf] > enough * best[-1]:
-                break
-            at = leaves[leaf]
-            at = at[ids[at] != own]
-            difference = vectors[at] - query
-            distance = np.concatenate([best, (difference * difference).sum(1)])
-            names = np.concatenate([best_ids, ids[at]])
-            order = np.lexsort((names, distance))[:k]
-            best_ids, best = names[order], distance[order]
-        found += [(own, i, d) for i, d in zip(best_ids.tolist(), np.sqrt(best).tolist(), strict=True)]
-    return found
+    gap = np.zeros((len(queries), len(leaves)))
+    for shadow, lo, hi in zip((queries @ matrix).T[:, :, None], low.T, high.T, strict=True):
+        gap += np.maximum(np.maximum(lo - shadow, shadow - hi), 0) ** 2
+    turn = gap.argsort(1, kind="stable").argsort(1)
+    square, asked_square = (vectors * vectors).sum(1), (queries * queries).sum(1)[:, None]
+    worst = np.full((len(queries), 1), np.inf)
+    who, near, distance = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    first, last = 0, 1
+    while first < len(leaves):
+        due = (turn >= first) & (turn < last) & (gap <= enough * worst)
+        if not due.any():
+            break
+        pairs = []
+        for leaf in np.flatnonzero(due.any(0)).tolist():
+            asked, at = np.flatnonzero(due[:, leaf]), leaves[leaf]
+            sizes = square[at] + asked_square[asked]
+            # Products are quick but round a little differently, so those near the limit pass too.
+            i, j = np.nonzero(sizes - 2 * queries[asked] @ vectors[at].T <= worst[asked] + 1e-12 * sizes)
+            pairs.append((asked[i], at[j]))
+        asked, at = (np.concatenate(x) for x in zip(*pairs, strict=True))
+        other = ids[at] != query_ids[asked]
+        asked, at = asked[other], at[other]
+        exact = [((vectors[at[i : i + 8192]] - queries[asked[i : i + 8192]]) ** 2).sum(1) for i in range(0, len(at), 8192)]
+        who, near, distance = np.r_[who, asked], np.r_[near, at], np.concatenate([distance, *exact])
+        order = np.lexsort((ids[near], distance, who))
+        who, near, distance = who[order], near[order], distance[order]
+        rank = np.arange(len(who)) - np.searchsorted(who, who)
+        worst[who[rank == k - 1], 0] = distance[rank == k - 1]
+        who, near, distance = who[rank < k], near[rank < k], distance[rank < k]
+        first, last = last, 2 * last
+    return who, ids[near], np.sqrt(distance)
 
 
 def nearest(rows: DataFrame, queries: Column, k: int = 10, sure: float = 0.99, block_rows: int = 8192, query_rows: int = 4096) -> DataFrame:
@@ -104,10 +122,12 @@ def nearest(rows: DataFrame, queries: Column, k: int = 10, sure: float = 0.99, b
         return table["vec_id"].to_numpy(), flat.reshape(len(table), -1)
 
     def both(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = search(*of(left), *of(right), k, sure) if len(left) and len(right) else []
-        return pa.table({
-            "query_id": pa.array([f[0] for f in found], pa.int64()), "vec_id": pa.array([f[1] for f in found], pa.int64()),
-            "score": pa.array([f[2] for f in found], pa.float64())})
+        if not len(left) or not len(right):
+            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        ids, vectors = of(left)
+        asked, queries = of(right)
+        who, near, distance = search(ids, vectors, asked, queries, k, sure)
+        return pa.table({"query_id": asked[who], "vec_id": near, "score": distance})
 
     keys = ["width", "block", "asked_block"]
     found = data.groupBy(*keys).cogroup(wanted.groupBy(*keys)).applyInArrow(both, "query_id bigint, vec_id bigint, score double")
