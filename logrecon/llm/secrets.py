@@ -25,8 +25,12 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
-# A whole string of 24 or more characters with a digit, a small and a large letter or hexadecimal digits only.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])[A-Za-z0-9+/_-]{24,}+={0,2}+(?![A-Za-z0-9+/_=-])"
+# A whole string of 24 or more characters with a digit and a letter.  16 are enough for capitals and digits only and for small
+# hexadecimal digits only; other strings that short are mostly names and paths, which the tests cannot tell from random ones.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])"
+    r"(?:(?=[^A-Za-z]*+[A-Za-z])[A-Za-z0-9+/_-]{24,}+|(?=[0-9]*+[A-Z])[A-Z0-9]{16,23}+|(?=[0-9]*+[a-f])[0-9a-f]{16,23}+)"
+    r"={0,2}+(?![A-Za-z0-9+/_=-])")
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
