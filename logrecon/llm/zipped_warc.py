@@ -90,10 +90,17 @@ class Member:
     name: str
     start: int
     size: int
+    #: Its place in the directory if the package compresses it; ``start`` is that of its header then.
+    packed: int | None = None
 
 
 def stored_members(package: io.BufferedIOBase, size: int) -> list[Member]:
     """Members of a ZIP file that are stored as they are, from its directory alone."""
+    return [m for m in all_members(package, size) if m.packed is None]
+
+
+def all_members(package: io.BufferedIOBase, size: int) -> list[Member]:
+    """Members of a ZIP file, compressed ones too, from its directory alone."""
 
     def read(at: int, n: int) -> bytes:
         package.seek(at)
@@ -125,6 +132,8 @@ def stored_members(package: io.BufferedIOBase, size: int) -> list[Member]:
         if method == 0:
             own_name, own_extra = struct.unpack("<HH", read(local + 26, 4))
             found.append(Member(name, local + 30 + own_name + own_extra, full))
+        else:
+            found.append(Member(name, local, full, len(found)))
         at += 46 + names + extras + notes
     return found
 
@@ -173,7 +182,8 @@ def write_packages(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
 def read_packages(packages: DataFrame) -> DataFrame:
     """All WARC records of the files named in ``package``, payloads included.
 
-    A member without an index is read from end to end by one task.
+    A member without an index, or one that its package compresses, is read from
+    end to end by one task.
     """
 
     def ranges(batches):
@@ -182,13 +192,13 @@ def read_packages(packages: DataFrame) -> DataFrame:
             for path in batch.column("package").to_pylist():
                 store, name = fs.FileSystem.from_uri(path)
                 with store.open_input_file(name) as source:
-                    members = stored_members(source, source.size())
-                    index = next((m for m in members if m.name == INDEX), None)
+                    members = all_members(source, source.size())
+                    index = next((m for m in members if m.name == INDEX and m.packed is None), None)
                     for m in members:
                         if not m.name.endswith((".warc", ".warc.gz")):
                             continue
-                        if not index or m.name != DATA:
-                            rows.append((path, m.start, m.size, m.name))
+                        if not index or m.name != DATA or m.packed is not None:
+                            rows.append((path, m.start, m.size, m.name, m.packed))
                             continue
                         source.seek(index.start)
                         first = 0
@@ -196,11 +206,11 @@ def read_packages(packages: DataFrame) -> DataFrame:
                             entry = json.loads(line)
                             end = entry["offset"] + entry["length"]
                             if end - first >= RANGE_BYTES:
-                                rows.append((path, m.start + first, end - first, m.name))
+                                rows.append((path, m.start + first, end - first, m.name, None))
                                 first = end
                         if first < m.size:
-                            rows.append((path, m.start + first, m.size - first, m.name))
-            kinds = {"package": pa.string(), "start": pa.int64(), "size": pa.int64(), "member": pa.string()}
+                            rows.append((path, m.start + first, m.size - first, m.name, None))
+            kinds = {"package": pa.string(), "start": pa.int64(), "size": pa.int64(), "member": pa.string(), "packed": pa.int64()}
             yield pa.RecordBatch.from_pydict({c: pa.array([r[i] for r in rows], kind) for i, (c, kind) in enumerate(kinds.items())})
 
     schema = pa.schema([
@@ -212,7 +222,12 @@ def read_packages(packages: DataFrame) -> DataFrame:
             for r in batch.to_pylist():
                 store, name = fs.FileSystem.from_uri(r["package"])
                 with store.open_input_file(name) as source:
-                    part = io.BufferedReader(Part(source, r["start"], r["size"]), 1 << 20)
+                    if r["packed"] is None:
+                        part = Part(source, r["start"], r["size"])
+                    else:
+                        package = zipfile.ZipFile(source)
+                        part = package.open(package.infolist()[r["packed"]])
+                    part = io.BufferedReader(part, 1 << 20)
                     rows, held = [], 0
                     for record in read_records(io.BufferedReader(gzip.GzipFile(fileobj=part)) if r["member"].endswith(".gz") else part):
                         rows.append(record)
@@ -222,7 +237,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    found = packages.select("package").mapInArrow(ranges, "package string, start bigint, size bigint, member string")
+    found = packages.select("package").mapInArrow(ranges, "package string, start bigint, size bigint, member string, packed bigint")
     # A fixed number of partitions: these rows are small, but what they stand for is not.
     tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return found.repartition(tasks, "package", "start").mapInArrow(records, RECORDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import zipfile
@@ -52,6 +53,19 @@ def test_pages_come_back_from_archives(spark):
     assert got == sorted(want)
 
 
+def test_compressed_members_are_read_too(spark, tmp_path):
+    record = lambda i: zipped_warc.warc_record("response", i, None, f"https://a.example/{i}", "0", 4, b"page")
+    with zipfile.ZipFile(tmp_path / "mixed.wacz", "w") as z:
+        z.writestr("notes.txt", "not an archive", zipfile.ZIP_DEFLATED)
+        z.writestr("archive/a.warc", record(1) + record(2), zipfile.ZIP_DEFLATED)
+        z.writestr(zipped_warc.DATA, gzip.compress(record(3)) + gzip.compress(record(4)), zipfile.ZIP_DEFLATED)
+        z.writestr("archive/b.warc", record(5))
+        z.writestr(zipped_warc.INDEX, "")
+    packages = spark.createDataFrame([((tmp_path / "mixed.wacz").as_uri(),)], "package string")
+    got = sorted((r.page_id, bytes(r.payload)) for r in zipped_warc.read_packages(packages).collect())
+    assert got == [(i, b"page") for i in range(1, 6)]
+
+
 def test_directories_of_zip_files():
     whole = io.BytesIO()
     with zipfile.ZipFile(whole, "w") as z:
