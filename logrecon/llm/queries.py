@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrecon.llm import bpe, line_quality, neardup, packing, repetition, secrets, toxicity, vector_search, zipped_warc
+from logrecon.llm import bpe, line_quality, middle, neardup, packing, repeats, repetition, secrets, toxicity, vector_search, zipped_warc
 from logrecon.llm.token_totals import TokenTotals, estimated_counts, exact_counts, inserted, revised
 from logrecon.llm.training import in_fold, labelled_sample
 from logrecon.session import new_work_dir
@@ -93,3 +93,17 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
     kept.commit("arrival", inserted(estimates))
     kept.commit("recount", revised(estimates, exact_counts(docs, tokenizer_file(f"{version}.json"), version)))
     return kept.totals()
+
+
+def filled_middles(spark: SparkSession, root: str) -> DataFrame:
+    """``documents`` rearranged for fill-in-the-middle training: digests of the new texts and of those restored from them."""
+    made = middle.fill_in_middle(read_table(spark, root, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def unrepeated_texts(spark: SparkSession, root: str) -> DataFrame:
+    """``documents`` without passages of 50 words that an earlier one has: counts, and digests of what is left."""
+    left = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
