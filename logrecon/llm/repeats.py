@@ -146,7 +146,9 @@ def repeated_stretches(docs: DataFrame, words: int) -> DataFrame:
     unsettled = placed.where(~later & (F.col("variants") > 1)).groupBy("doc_id", "print").agg(
         F.collect_set(F.struct("first", "windows", "anchor")).alias("open"))
     single = written(with_row_key(docs, unsettled, "inner").mapInArrow(windows, f"{row_key}, first bigint, anchor bigint, content bigint"), "windows")
-    origins = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("origin"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written first, so that the join can split a window that very many documents have.
+    firsts = single.groupBy("anchor", "content").agg(F.min("doc_id").alias("origin"), F.count("*").alias("n"))
+    origins = written(firsts.where("n > 1").drop("n"), "origins")
     partly = single.join(origins, ["anchor", "content"]).where(later).select("doc_id", "print", "first", (F.col("first") + words).alias("last"))
     return copied.union(partly)
 

@@ -15,10 +15,11 @@ task then builds a tree of its own over the words of its box.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ from logrecon.llm.blocks import find_words, text_blocks
 from logrecon.session import new_work_dir
 
 SAMPLE_WORDS = 50_000
-BOX_WORDS = 4_000
-LEAF_WORDS = 24
+BOX_WORDS = 16_000
+LEAF_WORDS = 128
 # One count for each letter a to z (capitals beyond A to Z are letters of their own); others share six.
 COUNTS = 32
 _COUNT_OF = np.arange(256) % 6 + 26
@@ -62,15 +63,33 @@ def word_counts(docs: DataFrame, least_letters: int = 7, least: int = 2) -> Data
     return docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def letter_matrix(words: list[bytes]) -> np.ndarray:
+def letter_matrix(words: pa.Array) -> np.ndarray:
     """Latin-1 words of one length as rows of letters."""
-    return np.frombuffer(b"".join(words), np.uint8).reshape(len(words), -1)
+    _, ends, data = words.buffers()
+    at = np.frombuffer(ends, np.int32)[words.offset : words.offset + len(words) + 1]
+    return np.frombuffer(data, np.uint8)[at[0] : at[-1]].reshape(len(words), -1)
+
+
+def by_length(words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, places, letters) for each length that occurs."""
+    size = pc.binary_length(words).to_numpy(zero_copy_only=False)
+    for length in np.unique(size).tolist():
+        at = np.flatnonzero(size == length)
+        yield length, at, letter_matrix(words.take(pa.array(at)))
 
 
 def letter_counts(letters: np.ndarray) -> np.ndarray:
-    """How often each row has each letter."""
+    """How often each row has each letter, 100 times at most: that brings no two words further apart."""
     place = _COUNT_OF[letters] + np.arange(len(letters))[:, None] * COUNTS
-    return np.bincount(place.ravel(), minlength=len(letters) * COUNTS).reshape(-1, COUNTS)
+    return np.minimum(np.bincount(place.ravel(), minlength=len(letters) * COUNTS), 100).astype(np.int8).reshape(-1, COUNTS)
+
+
+def letter_bits(counts: np.ndarray) -> np.ndarray:
+    """64 bits for each row: which letters it has at all, and which twice or more.
+
+    Two words differ in no more bits than their counts differ in sum.
+    """
+    return np.packbits(np.concatenate([counts > 0, counts > 1], 1), axis=1).view(np.uint64).ravel()
 
 
 class LetterTree:
@@ -101,7 +120,8 @@ class LetterTree:
 
     def reach(self, queries: np.ndarray, radius: int) -> list[tuple[int, np.ndarray]]:
         """(leaf, queries): the boxes within ``radius`` of each query; a radius of 0 gives the one that holds it."""
-        found, waiting = [], [(0, np.arange(len(queries)), np.zeros(len(queries), np.int64), {})]
+        columns, gap = np.ascontiguousarray(queries.T), np.zeros(len(queries), np.int8)
+        found, waiting = [], [(0, np.arange(len(queries), dtype=np.int32), gap, {})]
         while waiting:
             node, at, gap, box = waiting.pop()
             split = self.splits[node]
@@ -111,13 +131,14 @@ class LetterTree:
                 found.append((split, at))
                 continue
             axis, cut, *children = split
-            low, high = box.get(axis, (0, math.inf))
-            value = queries[at, axis]
-            old = np.maximum(np.maximum(low - value, value - high), 0)
+            low, high = box.get(axis, (0, 100))
+            value = columns[axis][at]
+            # The way to the box along this axis is replaced by the way to its half.
+            gap = gap - np.maximum(np.maximum(low - value, value - high), 0)
             for child, (a, b) in zip(children, ((low, cut), (cut + 1, high)), strict=True):
-                new = gap - old + np.maximum(np.maximum(a - value, value - b), 0)
+                new = gap + np.maximum(np.maximum(a - value, value - b), 0)
                 near = new <= radius
-                waiting.append((child, at[near], new[near].astype(np.int64), box | {axis: (a, b)}))
+                waiting.append((child, at[near], new[near], box | {axis: (a, b)}))
         return found
 
 
@@ -134,17 +155,18 @@ def one_edit_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return front + back >= n
 
 
-def near_pairs(queries: np.ndarray, points: np.ndarray, tree: LetterTree, boxes: dict[int, np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def near_pairs(queries: np.ndarray, points: np.ndarray, tree: LetterTree, boxes: dict[int, np.ndarray], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(query, point) of all words one edit apart; ``boxes`` has the points of each leaf of ``tree``."""
     radius = 2 if queries.shape[1] == points.shape[1] else 1
-    asked, found = letter_counts(queries), []
-    for leaf, at in tree.reach(asked, radius):
+    counts = letter_counts(queries)
+    asked, found = letter_bits(counts), []
+    for leaf, at in tree.reach(counts, radius):
         here = boxes[leaf]
-        step = max(1, (1 << 22) // (len(here) * COUNTS))
+        step = max(1, (1 << 20) // len(here))
         for i in range(0, len(at), step):
             part = at[i : i + step]
-            apart = np.abs(asked[part].astype(np.int32)[:, None] - counts[here].astype(np.int32)[None]).sum(2)
-            q, p = np.nonzero(apart <= radius)
+            apart = np.bitwise_count(asked[part][:, None] ^ bits[here])
+            q, p = np.divmod(np.flatnonzero(apart <= radius), len(here))
             q, p = part[q], here[p]
             near = one_edit_apart(queries[q], points[p])
             found.append((q[near], p[near]))
@@ -158,11 +180,9 @@ def upper_trees(words: DataFrame, sample_words: int = SAMPLE_WORDS, box_words: i
     At most ``sample_words`` words, drawn by a hash, reach the driver.
     """
     total = words.count()
-    by_length = defaultdict(list)
-    for r in words.select("word").orderBy(F.xxhash64("word"), "word").limit(sample_words).collect():
-        by_length[len(r.word)].append(r.word.encode("latin-1"))
+    drawn = words.select("word", "letters").orderBy(F.xxhash64("word"), "word").limit(sample_words).select("letters").collect()
     leaf = max(2, math.ceil(box_words * min(1.0, sample_words / max(1, total))))
-    return {n: LetterTree(letter_counts(letter_matrix(found)), leaf) for n, found in by_length.items()}
+    return {n: LetterTree(letter_counts(letters), leaf) for n, _, letters in by_length(pa.array([r.letters for r in drawn], pa.binary()))}
 
 
 def near_words(words: DataFrame, sample_words: int = SAMPLE_WORDS, box_words: int = BOX_WORDS) -> DataFrame:
@@ -172,19 +192,16 @@ def near_words(words: DataFrame, sample_words: int = SAMPLE_WORDS, box_words: in
     equally frequent ones the first in code-point order counts.  Words without a
     near one have no row.
     """
+    words = words.select("word", "n", F.encode("word", "ISO-8859-1").alias("letters"))
     trees = upper_trees(words, sample_words, box_words)
 
     def deal(batches):
-        # A length that the sample lacks has few words: they share one box.
         for batch in batches:
-            groups = defaultdict(list)
-            for i, w in enumerate(batch.column("word").to_pylist()):
-                groups[len(w)].append((i, w.encode("latin-1")))
             rows, lengths, boxes, home = [], [], [], []
-            for size, group in groups.items():
-                at = np.array([i for i, _ in group])
-                counts = letter_counts(letter_matrix([w for _, w in group]))
+            for size, at, letters in by_length(batch.column("letters")):
+                counts = letter_counts(letters)
                 for length, radius, own in ((size, 0, True), (size, 2, False), (size - 1, 1, False), (size + 1, 1, False)):
+                    # A length that the sample lacks has few words: they share one box.
                     tree = trees.get(length)
                     for leaf, asked in tree.reach(counts, radius) if tree else [(0, np.arange(len(at)))]:
                         rows.append(at[asked])
@@ -194,41 +211,38 @@ def near_words(words: DataFrame, sample_words: int = SAMPLE_WORDS, box_words: in
             if rows:
                 dealt = batch.take(pa.array(np.concatenate(rows)))
                 yield pa.RecordBatch.from_arrays(
-                    [*dealt.columns, *(pa.array(np.concatenate(x)) for x in (lengths, boxes, home))], ["word", "n", "length", "box", "home"])
+                    [*dealt.columns, *(pa.array(np.concatenate(x)) for x in (lengths, boxes, home))], ["n", "letters", "length", "box", "home"])
 
     def search(table: pa.Table) -> pa.Table:
-        home = table["home"].to_numpy()
-        words, n = np.array(table["word"].to_pylist(), object), table["n"].to_numpy()
-        # Code-point order, so that ties need no further look at the words.
-        points = np.flatnonzero(home)
-        points = points[np.argsort(words[points])]
-        asking, count, best = [], [], []
-        if len(points):
-            letters = letter_matrix([w.encode("latin-1") for w in words[points]])
+        own = table["home"].combine_chunks()
+        homes, guests = (table.select(["letters", "n"]).filter(x).combine_chunks() for x in (own, pc.invert(own)))
+        asking, count, best, best_n = [], [], [], []
+        if homes.num_rows and guests.num_rows:
+            # In code-point order, so that ties need no further look at the words.
+            homes = homes.sort_by("letters").combine_chunks()
+            words, asked = homes["letters"].chunk(0), guests["letters"].chunk(0)
+            letters, n = letter_matrix(words), homes["n"].to_numpy()
             counts = letter_counts(letters)
-            tree = LetterTree(counts, LEAF_WORDS)
+            tree, bits = LetterTree(counts, LEAF_WORDS), letter_bits(counts)
             boxes = dict(tree.reach(counts, 0))
-            groups = defaultdict(list)
-            for i in np.flatnonzero(~home).tolist():
-                groups[len(words[i])].append(i)
-            for group in groups.values():
-                at = np.array(group)
-                q, p = near_pairs(letter_matrix([w.encode("latin-1") for w in words[at]]), letters, tree, boxes, counts)
-                order = np.lexsort((p, -n[points[p]], q))
+            for _, at, group in by_length(asked):
+                q, p = near_pairs(group, letters, tree, boxes, bits)
+                order = np.lexsort((p, -n[p], q))
                 first = np.flatnonzero(np.diff(q[order], prepend=-1))
-                asking.append(at[q[order][first]])
+                asking.append(asked.take(pa.array(at[q[order][first]])))
                 count.append(np.diff(np.append(first, len(q))))
-                best.append(points[p[order][first]])
-        asking, count, best = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (asking, count, best))
+                best.append(words.take(pa.array(p[order][first])))
+                best_n.append(n[p[order][first]])
+        whole = lambda parts, kind: pa.chunked_array([pa.array(x, kind) for x in parts], kind)
         return pa.table({
-            "word": pa.array(words[asking], pa.string()), "n_near": count.astype(np.int64),
-            "near": pa.array(words[best], pa.string()), "near_n": n[best].astype(np.int64)})
+            "letters": whole(asking, pa.binary()), "n_near": whole(count, pa.int64()),
+            "near": whole(best, pa.binary()), "near_n": whole(best_n, pa.int64())})
 
-    dealt = words.select("word", "n").mapInArrow(deal, "word string, n bigint, length bigint, box bigint, home boolean")
-    found = dealt.groupBy("length", "box").applyInArrow(search, "word string, n_near bigint, near string, near_n bigint")
+    dealt = words.select("n", "letters").mapInArrow(deal, "n bigint, letters binary, length bigint, box bigint, home boolean")
+    found = dealt.groupBy("length", "box").applyInArrow(search, "letters binary, n_near bigint, near binary, near_n bigint")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
-    return found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select(
-        "word", "n_near", F.col("best.near").alias("near"), (-F.col("best.less")).alias("near_n"))
+    return found.groupBy("letters").agg(F.sum("n_near").alias("n_near"), best.alias("best")).select(
+        F.decode("letters", "ISO-8859-1").alias("word"), "n_near", F.decode("best.near", "ISO-8859-1").alias("near"), (-F.col("best.less")).alias("near_n"))
 
 
 def spelling_variants(words: DataFrame, times: int = 10) -> DataFrame:
