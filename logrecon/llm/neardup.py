@@ -7,19 +7,21 @@ keeps the earliest point that lies below the document's weight.  Weights are
 discretised into whole numbers and grouped into ranges that double in width, a
 process for each, so a heavy run costs its logarithm, not its weight.
 
-Signatures are cut into bands.  Documents that share a band are compared in
-full, first with one leader for each band, then, where a band still spans
-several groups, across those groups: pair by pair in small bands, and in large
-ones block by block, each pair of blocks as one matrix product.  So a group of
-thousands of close copies costs one comparison each, yet no pair that shares a
-band and is similar stays apart.
+Signatures are cut into bands.  A document that shares a band with others is
+first compared with one of them, the smallest.  What this links becomes a class,
+and from then on only documents of different classes are compared.  Small bands
+are compared pair by pair.  Large ones are cut into random blocks, which join
+nearly all that belongs together at the cost of one comparison in blocks for each
+document; then those that are still outside the band's main class are compared
+with all others.  So no pair that shares a band and is similar stays apart, and a
+class passes on one link for each class that it takes in.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrecon.llm.blocks import find_words, mix, position_factors, text_blocks
@@ -176,9 +178,12 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float = SIMILARITY)
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text", "other").mapInArrow(compare, "a bigint, b bigint")
 
 
-def spanning_links(table: pa.Table, least: float) -> list[tuple[int, int]]:
-    """Links that join all similar texts of ``id, text`` rows, one fewer than texts at most."""
-    ids, parts, at = table["id"].to_pylist(), [], 0
+def class_links(table: pa.Table, least: float) -> list[tuple[int, int]]:
+    """Links between the classes of similar texts, one fewer than classes at most.
+
+    Rows are ``label, guest, text``; texts marked as guests are compared with all.
+    """
+    parts, at = [], 0
     for _, data, offsets in text_blocks(table.select(["text"]).to_batches()):
         row, run, weight = weighted_runs(data, offsets)
         # Weights as sets: a run of weight three counts as three different ones.
@@ -192,42 +197,61 @@ def spanning_links(table: pa.Table, least: float) -> list[tuple[int, int]]:
     row, item = row[both], (np.cumsum(count > 1) - 1)[item[both]]
     order = np.argsort(item, kind="stable")
     row, item = row[order], item[order]
-    shared = np.zeros((at, at), np.float32)
+    guests = np.flatnonzero(table["guest"].to_numpy())
+    shared = np.zeros((len(guests), at), np.float32)
     width = 4096
     for first in range(0, int(item[-1]) + 1 if len(item) else 0, width):
         here = slice(*np.searchsorted(item, [first, first + width]))
         held = np.zeros((at, width), np.float32)
         held[row[here], item[here] - first] = 1
-        shared += held @ held.T
-    near = shared >= least * (total[:, None] + total[None, :] - shared)
-    near &= total[:, None] > 0
-    seen, links = np.zeros(at, bool), []
-    for start in range(at):
-        stack = [] if seen[start] else [start]
-        seen[start] = True
-        while stack:
-            i = stack.pop()
-            new = np.flatnonzero(near[i] & ~seen).tolist()
-            seen[new] = True
-            links += [(ids[i], ids[j]) for j in new]
-            stack += new
+        shared += held[guests] @ held.T
+    labels, code = np.unique(table["label"].to_numpy(), return_inverse=True)
+    near = shared >= least * (total[guests][:, None] + total[None, :] - shared)
+    near &= (total[guests][:, None] > 0) & (code[guests][:, None] != code[None, :])
+    one, two = np.nonzero(near)
+    pairs = np.unique(code[guests[one]] * len(labels) + code[two])
+    group, links = np.arange(len(labels)), []
+    for a, b in zip(*(x.tolist() for x in np.divmod(pairs, len(labels))), strict=True):
+        if group[a] != group[b]:
+            links.append((int(labels[a]), int(labels[b])))
+            group[group == group[b]] = group[a]
     return links
 
 
-def links_in_large_bands(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """``a, b`` links among all texts of each ``key``; ``members`` has ``key, id, n`` with the key's size."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    # A block meets itself only where there is no other.
-    dealt = dealt.where("own <> other OR n <= %d" % BLOCK).select("key", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-
+def linked_in_groups(dealt: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """``a, b`` links between classes; ``dealt`` has ``key, i, j, id, label, guest``, a group for each key, i and j."""
     def compare(table: pa.Table) -> pa.Table:
-        links = spanning_links(table, least)
+        links = class_links(table, least)
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
     return dealt.join(texts, "id").groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
+def place_in(blocks: Column, salt: int) -> Column:
+    """One of so many blocks for each ``id``."""
+    return F.pmod(F.xxhash64(F.lit(salt), "id"), blocks).cast("int")
+
+
+def links_within_blocks(large: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between classes of each band, where texts fall into one random block of it."""
+    return linked_in_groups(large.withColumns({"i": place_in(blocks_of("n"), 0), "j": F.lit(0), "guest": F.lit(True)}), texts, least)
+
+
+def links_across_classes(large: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between classes of each band, from all pairs of texts in different classes.
+
+    Those outside a band's main class, ``others`` in number, visit all blocks.
+    """
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
+    at_home = large.withColumn("i", place_in(blocks_of("n"), 0)).withColumn("j", every(blocks_of("others"))).withColumn("guest", F.lit(False))
+    away = large.where("label <> main").withColumn("j", place_in(blocks_of("others"), 1)).withColumn("i", every(blocks_of("n"))).withColumn("guest", F.lit(True))
+    return linked_in_groups(at_home.unionByName(away), texts, least)
+
+
+def blocks_of(count: str) -> Column:
+    return F.ceil(F.col(count) / BLOCK).cast("int")
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``id, label``: the smallest id in each linked group, for ids with a link.
 
@@ -253,6 +277,26 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
         labels, turn = labels.select("id", "label"), turn + 1
 
 
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``id, label`` after classes were linked; ``links`` are between labels."""
+    if links.isEmpty():
+        return labels
+    spark = labels.sparkSession
+    found = components(spark, links).select(F.col("id").alias("label"), F.col("label").alias("least"))
+    path = new_work_dir(spark, "labels")
+    labels.join(found, "label", "left").select("id", F.coalesce("least", "label").alias("label")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def mixed_bands(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``key, id, label`` of bands with several classes, their size ``n``, the ``main`` class and how many are in ``others``."""
+    grouped = members.select("key", "id").join(labels, "id")
+    sizes = grouped.groupBy("key", "label").count().groupBy("key").agg(
+        F.sum("count").alias("n"), F.max(F.struct("count", "label")).alias("most"))
+    return grouped.join(
+        sizes.select("key", "n", F.col("most.label").alias("main"), (F.col("n") - F.col("most.count")).alias("others")).where("others > 0"), "key")
+
+
 def text_classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Groups of similar texts: the documents' checksums, and a row for each distinct text.
 
@@ -279,25 +323,23 @@ def text_classes(docs: DataFrame, least: float = SIMILARITY) -> tuple[DataFrame,
     same = F.expr("d.h1 = s.h1 AND d.h2 = s.h2 AND d.doc_id <=> s.doc_id")
     whole = written(full.join(shared.alias("s"), same).select("id", "text"), "whole")
 
-    led = written(members.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), "led")
-    links = written(similar_pairs(led, whole, least), "similar")
-    labels = components(spark, links)
+    led = members.groupBy(F.col("id").alias("a")).agg(F.min("leader").alias("b")).where("a <> b")
+    labels = merged(members.select("id", F.col("id").alias("label")).distinct(), written(similar_pairs(led, whole, least), "led"))
+    large = mixed_bands(members, labels).where(F.col("n") > SMALL_BAND)
+    labels = merged(labels, written(links_within_blocks(large, whole, least), "within"))
 
-    # Bands that still hold texts of several groups.
-    grouped = members.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
-    sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    mixed = written(grouped.join(sizes.select("key", "n"), "key"), "mixed")
+    mixed = written(mixed_bands(members, labels), "mixed")
     small = mixed.where(F.col("n") <= SMALL_BAND)
-    rest = (
+    pairs = (
         small.select("key", F.col("id").alias("a"), F.col("label").alias("one"))
         .join(small.select("key", F.col("id").alias("b"), F.col("label").alias("two")), "key")
         .where("one <> two AND a > b").select("a", "b").distinct()
-        .join(led, ["a", "b"], "left_anti")
     )
-    large = links_in_large_bands(mixed.where(F.col("n") > SMALL_BAND), whole, least)
-    more = written(similar_pairs(rest, whole, least).union(large), "more")
-    if not more.isEmpty():
-        labels = components(spark, links.union(more))
+    alike = similar_pairs(pairs, whole, least)
+    for end in ("a", "b"):
+        alike = alike.join(labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")), end)
+    across = links_across_classes(mixed.where(F.col("n") > SMALL_BAND), whole, least)
+    labels = merged(labels, written(alike.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).union(across), "across"))
 
     placed = texts.join(labels, "id", "left").select("h1", "h2", "first_doc", F.coalesce("label", "id").alias("label"))
     return prints, placed
@@ -324,6 +366,7 @@ def keep_one_of_each(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     _, texts = text_classes(docs, least)
     kept = texts.groupBy("label").agg(F.min(F.struct("first_doc", "h1", "h2")).alias("one")).select("one.*")
     text = F.coalesce(F.col("text"), F.lit(""))
-    marked = docs.withColumns({"_h1": F.xxhash64(text), "_h2": F.xxhash64(F.lit(1), text)})
-    one = marked["doc_id"].eqNullSafe(kept["first_doc"]) & (F.col("_h1") == F.col("h1")) & (F.col("_h2") == F.col("h2"))
-    return marked.join(kept, one, "left_semi").dropDuplicates(["doc_id", "_h1", "_h2"]).select(*docs.columns)
+    # The columns stay in a struct of their own, where their names cannot clash.
+    marked = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.xxhash64(text).alias("p1"), F.xxhash64(F.lit(1), text).alias("p2"))
+    one = F.col("doc").eqNullSafe(F.col("first_doc")) & (F.col("p1") == F.col("h1")) & (F.col("p2") == F.col("h2"))
+    return marked.join(kept, one, "left_semi").dropDuplicates(["doc", "p1", "p2"]).select("row.*")

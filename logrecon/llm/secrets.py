@@ -213,5 +213,7 @@ def redact(docs: DataFrame, mark: str = "[secret]", rate: float = 0.05) -> DataF
                 F.when(s["start"] >= a["at"], mark).otherwise(""))).alias("parts"))))
         return bind(done, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, d["at"] + 1, F.length(text))))
 
-    found = find_secrets(docs, rate)
-    return found.withColumn("text", F.when(F.size("spans") == 0, text).otherwise(cut(F.col("spans")))).select(*docs.columns)
+    # The columns stay in a struct of their own, where their names cannot clash.
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"), rate)
+    clean = F.when(F.size("spans") == 0, text).otherwise(cut(F.col("spans")))
+    return found.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
