@@ -28,6 +28,7 @@ _CLASSES[4, list(b"!?")] = True
 _CLASSES[5, list(b".,;:'\"()-")] = True
 _CLASSES[6, list(b"\x20\t\r")] = True
 OWN = 12
+TRAINING_LINES = 500  # of one document
 
 
 def line_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,6 +120,8 @@ def length_weighted(good: np.ndarray, row: np.ndarray, size: np.ndarray, n: int)
 def fit_lines(row: np.ndarray, size: np.ndarray, x: np.ndarray, label: np.ndarray, rounds: int = 150) -> LineModel:
     """Fits the field by gradient steps on the likelihood of whole label chains.
 
+    Steps for the features weigh every document alike, those for the links
+    between neighbouring labels every pair of lines.
     ``label`` has one entry for each document.  Without any document the model
     gives one half to every text.
     """
@@ -150,17 +153,23 @@ def fit_lines(row: np.ndarray, size: np.ndarray, x: np.ndarray, label: np.ndarra
     return LineModel(weights, link, *map(float, a))
 
 
-def train(sample: DataFrame) -> LineModel:
-    """Fits the model on a bounded sample with columns ``text`` and ``label``."""
+def train(sample: DataFrame, most_lines: int = TRAINING_LINES) -> LineModel:
+    """Fits the model on a bounded sample with columns ``text`` and ``label``.
+
+    A document with more than ``most_lines`` lines is learned from by that many
+    neighbouring ones in its middle, so that what the driver holds is bounded.
+    """
 
     def features(batches):
         for rows, data, offsets in text_blocks(batches):
             row, size, x = line_features(data, offsets)
-            cut = np.searchsorted(row, np.arange(len(offsets))).tolist()
+            cut = np.searchsorted(row, np.arange(len(offsets)))
+            first = cut[:-1] + np.maximum(np.diff(cut) - most_lines, 0) // 2
+            ranges = list(zip(first.tolist(), np.minimum(first + most_lines, cut[1:]).tolist(), strict=True))
             yield pa.RecordBatch.from_arrays([
                 rows.column(rows.schema.get_field_index("label")),
-                pa.array([size[a:b] for a, b in zip(cut, cut[1:])], pa.list_(pa.int64())),
-                pa.array([x[a:b].ravel() for a, b in zip(cut, cut[1:])], pa.list_(pa.float32()))], ["label", "size", "x"])
+                pa.array([size[a:b] for a, b in ranges], pa.list_(pa.int64())),
+                pa.array([x[a:b].ravel() for a, b in ranges], pa.list_(pa.float32()))], ["label", "size", "x"])
 
     found = sample.select("text", "label").mapInArrow(features, "label int, size array<bigint>, x array<float>").toArrow()
     sizes = found["size"].combine_chunks()

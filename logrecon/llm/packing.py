@@ -5,8 +5,9 @@ driver.  There a configuration linear program is solved: its variables are
 patterns, multisets of lengths that fit one sequence, and every length must be
 covered as often as it occurs.  Multiplicative weights price the lengths, a
 knapsack dynamic program finds the most valuable patterns under those prices,
-and the averaged solution is rounded down to whole sequences.  What rounding
-leaves over goes into the tightest open space.  Executors then number the
+and the averaged solution is rounded down to whole sequences.  The program is
+solved again for what rounding leaves over, and the last pieces go into the
+tightest open space.  Executors then number the
 pieces of each length and look up their places, so no task holds a whole length.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,27 @@ ROUNDS = 12
 Pattern = tuple[tuple[int, int], ...]  # (length, how many of it), longest first
 
 
-def _patterns_by_price(lengths: np.ndarray, price: np.ndarray, capacity: int) -> tuple[np.ndarray, list[Counter]]:
-    """For each length the most valuable pattern that holds it, and its value."""
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+def bounding_prices(lengths: np.ndarray, need: np.ndarray, capacity: int) -> tuple[np.ndarray, float]:
+    """Prices under which no sequence is worth more than one, and what all lengths are worth: a lower bound on sequences.
+
+    Space alone is such a price.  So is one that counts long pieces as whole
+    sequences and too short companions as nothing, and one that only counts how
+    many times a fraction of the capacity fits into a length.
+    """
+    space = lengths / capacity
+    options = [space]
+    for least in lengths[lengths * 2 <= capacity].tolist():
+        options.append(np.where(lengths > capacity - least, 1.0, np.where(lengths < least, 0.0, space)))
+    for k in range(1, 32):
+        parts = lengths * (k + 1)
+        options.append(np.where(parts % capacity == 0, space, parts // capacity / k))
+    best = max(options, key=lambda price: float(price @ need))
+    return best, float(best @ need)
+
+
+def _most_valuable(lengths: np.ndarray, price: np.ndarray, capacity: int) -> tuple[np.ndarray, Callable[[int], Pattern]]:
+    """For each length the value of the best pattern that holds it, and a function that gives the pattern."""
+    best, last, full = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64), np.arange(capacity + 1)
     for room in range(int(lengths[0]), capacity + 1):
         k = int(np.searchsorted(lengths, room, "right"))
         value = best[room - lengths[:k]] + price[:k]
@@ -39,40 +59,38 @@ def _patterns_by_price(lengths: np.ndarray, price: np.ndarray, capacity: int) ->
         if value[i] > best[room - 1]:
             best[room], last[room] = value[i], lengths[i]
         else:
-            best[room] = best[room - 1]
-    found = []
-    for length in lengths.tolist():
-        pattern, room = Counter([length]), capacity - length
-        while room and best[room] > 0:
-            if last[room]:
-                pattern[int(last[room])] += 1
-                room -= int(last[room])
-            else:
-                room -= 1
-        found.append(pattern)
-    return price + best[capacity - lengths], found
+            best[room], last[room], full[room] = best[room - 1], last[room - 1], full[room - 1]
+
+    def pattern(length: int) -> Pattern:
+        found, room = Counter([length]), capacity - length
+        while last[room]:
+            taken = int(last[room])
+            found[taken] += 1
+            room = int(full[room]) - taken
+        return tuple(sorted(found.items(), reverse=True))
+
+    return price + best[capacity - lengths], pattern
 
 
 def fractional_patterns(counts: dict[int, int], capacity: int, rounds: int = ROUNDS) -> Counter[Pattern]:
     """An approximate solution of the configuration linear program."""
     lengths = np.array(sorted(counts), np.int64)
     need = np.array([counts[x] for x in lengths.tolist()], float)
-    place = {x: i for i, x in enumerate(lengths.tolist())}
-    least = float(lengths @ need) / capacity
-    covered, solution = np.zeros(len(lengths)), Counter()
-    # Prices start in proportion to length, as if space alone counted.
-    weight = lengths * need
+    price, bound = bounding_prices(lengths, need, capacity)
+    place, solution = {x: i for i, x in enumerate(lengths.tolist())}, Counter()
+    # A length without a price gets a small one, so that it can gain weight.
+    weight = (price + 0.001 * lengths / capacity) * need
     for _ in range(rounds):
-        value, patterns = _patterns_by_price(lengths, weight / need, capacity)
+        value, pattern = _most_valuable(lengths, weight / need, capacity)
         # A mixture of the patterns within a hundredth of the best; one for each length keeps steps small.
         share = np.where(value >= 0.99 * value.max(), weight, 0)
-        share *= least / rounds / share.sum()
+        share *= bound / rounds / share.sum()
         gained = np.zeros(len(lengths))
         for i in np.flatnonzero(share).tolist():
-            solution[tuple(sorted(patterns[i].items(), reverse=True))] += share[i]
-            for length, n in patterns[i].items():
+            found = pattern(int(lengths[i]))
+            solution[found] += share[i]
+            for length, n in found:
                 gained[place[length]] += n * share[i]
-        covered += gained
         weight = weight * np.exp(-np.clip(gained * rounds / need - 1, -4, 4) * 0.25)
     return solution
 
@@ -118,17 +136,36 @@ def _totals(group: list[tuple[Pattern, int]]) -> Counter[Pattern]:
     return total
 
 
+def _without(counts: dict[int, int], patterns: Counter[Pattern]) -> dict[int, int]:
+    left = Counter(counts)
+    for pattern, n in patterns.items():
+        for x, k in pattern:
+            left[x] -= n * k
+    return {x: n for x, n in left.items() if n}
+
+
 def plan_sequences(counts: dict[int, int], capacity: int) -> Counter[Pattern]:
-    """How many sequences of which pattern hold all pieces, in whole numbers."""
-    left = {x: n for x, n in counts.items() if n}
+    """How many sequences of which pattern hold all pieces, in whole numbers.
+
+    The program is solved again for what rounding down leaves over, while that
+    still fills a fifth of the sequences.  Where its patterns use up the short
+    pieces that long ones need beside them, fewer of them are better: of several
+    shares, the one that ends with the fewest sequences is kept.
+    """
     whole: Counter[Pattern] = Counter()
-    for pattern, amount in (fractional_patterns(left, capacity) if left else whole).most_common():
-        n = min(int(amount + 0.5), *(left[x] // k for x, k in pattern))
-        if n:
-            whole[pattern] = n
-            for x, k in pattern:
-                left[x] -= n * k
-    return _fill_tightest({x: n for x, n in left.items() if n}, whole, capacity)
+    left, settled = {x: n for x, n in counts.items() if n}, True
+    while left and settled:
+        before, bound = whole.total(), sum(x * n for x, n in left.items()) / capacity
+        for pattern, amount in fractional_patterns(left, capacity).most_common():
+            n = min(int(amount), *(left[x] // k for x, k in pattern))
+            if n:
+                whole[pattern] += n
+                for x, k in pattern:
+                    left[x] -= n * k
+        left = {x: n for x, n in left.items() if n}
+        settled = whole.total() - before > bound / 5
+    shares = (Counter({p: n * part // 8 for p, n in whole.items() if n * part // 8}) for part in (8, 6, 4, 2, 0))
+    return min((_fill_tightest(_without(counts, kept), kept, capacity) for kept in shares), key=Counter.total)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, separator: int = 0, keep_ids: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ import time
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +70,16 @@ class TokenTotals:
         rows.write.mode("append").parquet(self.folder)
 
     def totals(self) -> DataFrame:
-        """``source, lang, version, documents, tokens`` over all batches; null keys form groups of their own."""
-        rows = self.spark.read.schema(SCHEMA).parquet(self.folder)
+        """``source, lang, version, documents, tokens`` over all batches; null keys form groups of their own.
+
+        Before the first commit there are none.
+        """
+        try:
+            rows = self.spark.read.schema(SCHEMA).parquet(self.folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = self.spark.createDataFrame([], SCHEMA)
         latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
         sums = rows.join(latest, ["batch", "attempt"]).groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
         return sums.where("documents <> 0 OR tokens <> 0")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -138,6 +139,15 @@ def all_members(package: io.BufferedIOBase, size: int) -> list[Member]:
     return found
 
 
+def arrow_address(uri: str) -> str:
+    """The same place under the name that Arrow gives its kind of store: Hadoop has several for S3."""
+    return re.sub("^s3[an]://", "s3://", uri)
+
+
+def arrow_store(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(arrow_address(uri))
+
+
 def write_packages(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
     """Writes ``page_id, url, html`` rows as packages under ``folder`` and lists them.
 
@@ -157,7 +167,7 @@ def write_packages(spark: SparkSession, pages: DataFrame, folder: str) -> DataFr
         "page_id", "url", "digest", "size", F.when(again, F.col("latest")).alias("refers_to"), F.when(~again, F.col("html")).alias("html"))
 
     def write(batches):
-        store, base = fs.FileSystem.from_uri(folder)
+        store, base = arrow_store(folder)
         store.create_dir(base, recursive=True)
         name, count, index, at = f"{uuid.uuid4().hex}.wacz", 0, [], 0
         with store.open_output_stream(f"{base}/{name}") as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_STORED) as package:
@@ -190,7 +200,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for path in batch.column("package").to_pylist():
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = arrow_store(path)
                 with store.open_input_file(name) as source:
                     members = all_members(source, source.size())
                     index = next((m for m in members if m.name == INDEX and m.packed is None), None)
@@ -220,7 +230,7 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def records(batches):
         for batch in batches:
             for r in batch.to_pylist():
-                store, name = fs.FileSystem.from_uri(r["package"])
+                store, name = arrow_store(r["package"])
                 with store.open_input_file(name) as source:
                     if r["packed"] is None:
                         part = Part(source, r["start"], r["size"])
