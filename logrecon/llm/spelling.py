@@ -44,7 +44,7 @@ def word_counts(docs: DataFrame, least_letters: int = 7, least: int = 2) -> Data
     ones than ``least`` are left out.  Null texts have no words.
     """
     def count(batches):
-        for _, data, offsets in text_blocks(batches, limit=8 << 20):
+        for _, data, offsets in text_blocks(batches):
             # U+00C0 to U+00FF are the byte C3 and one more.
             accent = np.zeros(len(data) + 1, bool)
             accent[1:] = data == 0xC3
@@ -52,7 +52,7 @@ def word_counts(docs: DataFrame, least_letters: int = 7, least: int = 2) -> Data
             plain = (small >= 0x61) & (small <= 0x7A)
             small[~(plain | accent[:-1] | accent[1:])] = 0x20
             words = find_words(small, offsets)
-            letters = np.cumsum(np.append(0, (small & 0xC0) != 0x80))
+            letters = np.cumsum(np.append(False, (small & 0xC0) != 0x80), dtype=np.int32)
             long = letters[words.end] - letters[words.start] >= least_letters
             start, end = words.start[long], words.end[long]
             _, one, n = np.unique(words.key[long], return_index=True, return_counts=True)
