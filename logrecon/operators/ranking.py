@@ -98,6 +98,18 @@ def board_rows(parsed: DataFrame, boards: Sequence[Board], per: Sequence[str] =
     )
 
 
+def board_counts(parsed: DataFrame, boards: Sequence[Board] = STANDARD_BOARDS, per: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Lines for each entry of each board: ``board, *per, log_time, value, count``.
+    Counts of parts of a batch add up to those of the whole."""
+    return board_rows(parsed, boards, per).groupBy("board", *per, "log_time", "value").agg(F.count(F.lit(1)).alias("count"))
+
+
+def rank_counts(counts: DataFrame, n: int = TOP_N, per: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Boards from whole counts: ``board, *per, rank, log_time, value, count``."""
+    ranked = top_n(counts, "value", n, per=("board", *per))
+    return ranked.select("board", *per, F.col("rank").cast("int"), "log_time", "value", "count")
+
+
 def leaderboards(
     parsed: DataFrame,
     boards: Sequence[Board] = STANDARD_BOARDS,
@@ -105,10 +117,7 @@ def leaderboards(
     per: Sequence[str] = ("batch_id",),
 ) -> DataFrame:
     """All boards of every batch: ``board, *per, rank, log_time, value, count``."""
-    rows = board_rows(parsed, boards, per)
-    counts = rows.groupBy("board", *per, "log_time", "value").agg(F.count(F.lit(1)).alias("count"))
-    ranked = top_n(counts, "value", n, per=("board", *per))
-    return ranked.select("board", *per, F.col("rank").cast("int"), "log_time", "value", "count")
+    return rank_counts(board_counts(parsed, boards, per), n, per)
 
 
 def top_dimension(

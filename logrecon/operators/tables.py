@@ -28,29 +28,42 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def one_for_each_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] | None = None) -> DataFrame:
+    """One row for each key: the greatest by ``order``, or any without it.
+
+    An aggregate, so a key on very many rows collapses in each task first.
+    """
+    if not order:
+        return rows.dropDuplicates(list(keys))
+    best = F.max_by(F.struct(*[rows[c] for c in rows.columns]), F.struct(*order))
+    return rows.groupBy(*keys).agg(best.alias("_best")).select("_best.*")
+
+
 def upsert(
     target: DataFrame,
     rows: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str] | None = None,
+    order: Sequence[str | Column] | None = None,
 ) -> DataFrame:
     """Writes ``columns`` of ``rows`` into ``target`` by primary key.
 
     A matched row takes the written values, a written null included; its
     other columns keep their values.  A new key gets a row with the other
-    columns null.  When ``rows`` holds a key several times, one of them is
-    written.  ``columns`` defaults to every non-key column of ``rows``.
+    columns null.  When ``rows`` holds a key several times, the greatest by
+    ``order`` is written, or any of them without it.  ``columns`` defaults to every non-key column of ``rows``.
     """
     keys = list(keys)
     if columns is None:
         columns = [c for c in rows.columns if c not in keys]
+    rows = one_for_each_key(rows, keys, order)
     schema = target.schema
     types = {f.name: f.dataType for f in schema.fields}
     src = rows.select(
         *[F.col(k).cast(types[k]).alias(k) for k in keys],
         *[F.col(c).cast(types[c]).alias(f"_s_{c}") for c in columns],
         F.lit(True).alias("_matched"),
-    ).dropDuplicates(keys)
+    ).dropDuplicates(keys)  # keys may become equal in the target's types
     joined = target.join(src, on=keys, how="full_outer")
     out: list[Column] = []
     for f in schema.fields:

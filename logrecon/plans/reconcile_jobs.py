@@ -29,7 +29,7 @@ from logrecon.functions.rows import PERSON_COLUMNS, bracketed
 from logrecon.operators import reconcile as rc
 from logrecon.sinks.files import write_text
 from logrecon.sinks.tables import ensure_table, upsert_by_partition
-from logrecon.sources.connectors import read_cassandra, read_catalog, read_jdbc
+from logrecon.sources.connectors import read_cassandra, read_catalog, read_jdbc, read_jdbc_in_ranges
 
 AUDIT_TABLES = {
     "summary": "runid STRING, source1 STRING, source2 STRING, totalrecords BIGINT, timetaken STRING, "
@@ -51,7 +51,7 @@ def export_text(df: DataFrame, path: str) -> None:
 
 def pair_audit(
     spark: SparkSession, n1: str, n2: str, a: DataFrame, b: DataFrame, pair: str, run_time: datetime,
-    started: float,
+    started: float, null_id: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Compares one pair once: missing and additional rows come from one
     join, are written as Parquet, exported as text (``side=s1`` missing,
@@ -64,7 +64,7 @@ def pair_audit(
         rows.select("side", bracketed(PERSON_COLUMNS).alias("value"))
         .write.mode("overwrite").option("lineSep", "\n").partitionBy("side").text(f"{pair}/text")
     )
-    one = rc.audit_aggregate(rows.select("side", F.col(PERSON_COLUMNS[0]).alias("id")))
+    one = rc.audit_aggregate(rows.select("side", F.coalesce(PERSON_COLUMNS[0], F.lit(null_id)).alias("id")))
     head = [
         F.lit(rc.run_id(run_time, n1, n2)).alias("runid"),
         F.lit(n1).alias("source1"),
@@ -89,10 +89,12 @@ def reconcile_chain(
     output: str,
     run_time: datetime,
     database: str,
+    null_id: str | None = None,
 ) -> DataFrame:
     """Runs the chain, keeps its audit rows in ``database`` and returns one audit row per compared pair:
     ``runid, source1, source2, totalrecords, timetaken, diff_s2_missing,
-    diff_s2_additional, s1_ids, s2_ids, time``."""
+    diff_s2_additional, s1_ids, s2_ids, time``.  Missing ids are listed as
+    ``null_id``, a null unless given."""
     output = output.rstrip("/")
     started = time.monotonic()
     snaps = []
@@ -103,7 +105,7 @@ def reconcile_chain(
 
     summaries, details = [], []
     for (n1, a), (n2, b) in zip(snaps, snaps[1:]):
-        s, d = pair_audit(spark, n1, n2, a, b, f"{output}/diff/{n1}-Vs-{n2}", run_time, started)
+        s, d = pair_audit(spark, n1, n2, a, b, f"{output}/diff/{n1}-Vs-{n2}", run_time, started, null_id)
         summaries.append(s)
         details.append(d)
 
@@ -130,14 +132,17 @@ def audit_rows(spark: SparkSession, database: str, run_ids: Sequence[str] | None
 
 def read_store(spark: SparkSession, where: str) -> DataFrame:
     """A store by its address: ``catalog:<table>``, ``cassandra:<keyspace>.<table>``
-    or ``jdbc:<rest of the url>#<table>``."""
+    or ``jdbc:<rest of the url>#<table>``, with ``:<column>`` after the table to
+    read it in parallel by ranges of a numeric column."""
     kind, _, rest = where.partition(":")
     if kind == "catalog":
         return read_catalog(spark, rest)
     if kind == "cassandra":
         return read_cassandra(spark, *rest.split(".", 1))
     if kind == "jdbc":
-        return read_jdbc(spark, *where.rsplit("#", 1))
+        url, table = where.rsplit("#", 1)
+        table, _, key = table.partition(":")
+        return read_jdbc_in_ranges(spark, url, table, key) if key else read_jdbc(spark, url, table)
     raise ValueError(f"unknown kind of store: {where}")
 
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # A line with a comma put in front is a run of comma-led fields; every match
 # then consumes its comma, so empty fields are never skipped.
-_LINE = f"^(?:,{_FIELD})++$"
+# Its end is the very end: a plain $ also matches before a last line break.
+_LINE = f"^(?:,{_FIELD})++\\z"
 _FIELDS = f",({_FIELD})"
 
 NULL_MARK = "\\N"

@@ -6,6 +6,7 @@ under the output root so that a restart resumes where it stopped.
 
     leaderboards   brokers topic output_root seconds [latest|history]
     top-urls-table brokers topic output_root seconds [table]
+    minute-history brokers topic output_root seconds [database]
     message-archive brokers topic output_root seconds
     socket-preview host port output_root [seconds]
     word-count     host port output_root [seconds]
@@ -39,6 +40,14 @@ def top_urls_table(brokers: str, topic: str, output: str, seconds: int, table: s
     return jobs.start(stream, handler, f"{output}/_checkpoint", int(seconds), "top-urls-table")
 
 
+def minute_history(brokers: str, topic: str, output: str, seconds: int, database: str = "log"):
+    spark = build_session("stream-minute-history")
+    jobs.ensure_history_tables(spark, database, output)
+    stream = read_kafka_stream(spark, brokers, topic)
+    handler = jobs.history_handler(output, LIVE, database=database)
+    return jobs.start(stream, handler, f"{output}/_checkpoint", int(seconds), "minute-history")
+
+
 def message_archive(brokers: str, topic: str, output: str, seconds: int):
     spark = build_session("stream-message-archive")
     stream = read_kafka_stream(spark, brokers, topic)
@@ -63,6 +72,7 @@ def word_count(host: str, port: int, output: str, seconds: int = 2):
 APPS = {
     "leaderboards": leaderboards,
     "top-urls-table": top_urls_table,
+    "minute-history": minute_history,
     "message-archive": message_archive,
     "socket-preview": socket_preview,
     "word-count": word_count,

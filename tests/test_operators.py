@@ -118,6 +118,38 @@ def test_textual_equality(spark):
     assert reconcile.missing_rows(_people(spark, [(None,)]), _people(spark, [("null",)])).count() == 1
 
 
+def test_upsert_takes_the_greatest_of_rows_with_one_key(spark):
+    target = spark.createDataFrame([(1, "old", 0)], "id int, city string, age int")
+    rows = spark.createDataFrame([(1, "b", 2), (1, "a", 3), (1, None, 1), (2, "x", 1)], "id int, city string, age int")
+    got = tables.upsert(target, rows, ["id"], ["city"], order=["age"]).orderBy("id").collect()
+    assert [tuple(r) for r in got] == [(1, "a", 0), (2, "x", None)]
+    first = tables.upsert(target, rows, ["id"], ["city"], order=[-F.col("age")]).orderBy("id").first()
+    assert first["city"] is None
+
+
+def test_text_after_a_closing_quote_is_rejected(spark):
+    # Lines are corrupted for the test.
+    lines = ['"abc"', '"abc"\r', '"abc"\r\r', '"abc"\u2028', '"abc"\u0085', '"a""b",c\r', 'abc\u2028']
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no int, value string")
+    got = {r["line_no"]: r["fields"] for r in delimited.quoted_fields(table, 1, keep=["line_no"]).collect()}
+    assert got == {0: ['"abc"'], 1: ['"abc"'], 2: None, 3: None, 4: None, 5: ['"a""b"', "c"], 6: ["abc\u2028"]}
+
+
+def test_audit_rows_list_missing_ids_as_asked(spark):
+    from logrecon.plans import reconcile_jobs
+    from logrecon.session import new_work_dir
+
+    schema = ", ".join(f"{c} string" for c in PERSON_COLUMNS)
+    person = lambda key, city: tuple({"id": key, "city": city}.get(c) for c in PERSON_COLUMNS)
+    a = spark.createDataFrame([person(None, "a"), person("z", "a"), person("5", "a"), person("1", "same")], schema)
+    b = spark.createDataFrame([person("1", "same"), person(None, "b")], schema)
+    run = lambda minute, **more: reconcile_jobs.reconcile_chain(
+        spark, [("A", a), ("B", b)], new_work_dir(spark, "null-ids"), datetime(2026, 3, 2, 14, minute, tzinfo=timezone.utc), f"null_ids_{minute}", **more).first()
+    assert (run(1).s1_ids, run(1).s2_ids) == ([None, "5", "z"], [None])
+    named = run(2, null_id="null")
+    assert (named.s1_ids, named.s2_ids, named.diff_s2_missing) == (["5", "null", "z"], ["null"], 3)
+
+
 def test_upsert_null_replaces_value(spark):
     target = spark.createDataFrame([(1, "x", "keep"), (2, "y", "keep")], "id bigint, city string, other string")
     rows = spark.createDataFrame([(1, None), (3, "new")], "id bigint, city string")

@@ -122,3 +122,71 @@ jobs.run_to_end(jobs.console_preview(stream, {str(tmp_path / "checkpoint")!r}, r
     env = dict(os.environ, PYTHONPATH=repo)
     out = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=600, env=env).stdout
     assert "Batch: 0" in out and "only showing top 3 rows" in out
+
+
+def log_line(url, minute="2026-03-02 08:00"):
+    return "\t".join(["1.1.1.1", minute, "GET", url, "200", "Firefox", "Text"])
+
+
+def test_invalid_lines_leave_the_latest_boards(spark):
+    """A batch that ends with invalid lines keeps its boards; a batch without a valid line has none."""
+    base = new_work_dir(spark, "invalid-part")
+    handle = jobs.leaderboard_handler(base, BatchClock(30))
+    part = lambda second, *lines: spark.createDataFrame(
+        [(line, second) for line in lines], "value string, s int").selectExpr("value", "timestamp_seconds(1772438400 + s) AS arrival_time")
+    handle(part(0, log_line("/a"), log_line("/a"), log_line("/b")), 0)
+    first = rows_of_spark(jobs.read_boards(spark, f"{base}/latest"))
+    assert first
+    handle(part(9, "no fields", None), 1)
+    assert rows_of_spark(jobs.read_boards(spark, f"{base}/latest")) == first
+    handle(part(12, log_line("/b"), log_line("/b")), 2)
+    assert [(r[3], r[4], r[5]) for r in rows_of_spark(jobs.read_boards(spark, f"{base}/latest").where("board = 'url'").orderBy("rank"))] == [
+        ("2026-03-02 08:00", "/b", 3), ("2026-03-02 08:00", "/a", 2)]
+    handle(part(31, "no fields"), 3)
+    assert rows_of_spark(jobs.read_boards(spark, f"{base}/latest")) == []
+    handle(part(5, log_line("/late")), 4)  # an older batch
+    assert rows_of_spark(jobs.read_boards(spark, f"{base}/latest")) == []
+
+
+def test_history_tables_fall_back_to_an_earlier_count(spark):
+    """A pair that a late part pushes off its batch's board has the count of the batch before."""
+    base, database = new_work_dir(spark, "fall-back"), "fall_back"
+    jobs.ensure_history_tables(spark, database, base)
+    handle = jobs.history_handler(base, BatchClock(30), database=database)
+    at = "timestamp_seconds(1772438400 + s) AS arrival_time"
+    part = lambda second, urls: spark.createDataFrame([(log_line(u), second) for u in urls], "value string, s int").selectExpr("value", at)
+    count = lambda: {r["value"]: r["count"] for r in spark.table(f"{database}.topn_url_by_time").collect()}
+    handle(part(0, ["/x"] * 5), 0)
+    handle(part(30, ["/x"] + [f"/{i}" for i in range(9)]), 1)
+    assert count()["/x"] == 1
+    handle(part(40, [f"/{i}" for i in range(10)] * 2), 2)
+    assert count() == {"/x": 5, **{f"/{i}": 3 for i in range(9)}, "/9": 2}
+    jobs.ensure_history_tables(spark, database, base)  # once more, as on a restart
+    assert count()["/x"] == 5
+    assert rows_of_spark(jobs.history_table(spark, base, "url").drop("board")) == rows_of_spark(spark.table(f"{database}.topn_url_by_time"))
+
+
+def test_kept_counts_are_read_by_range_of_batches(spark):
+    """Only the folders of the ranges that a micro-batch touches are read."""
+    base, clock = new_work_dir(spark, "ranges"), BatchClock(30)
+    rows = lambda batch, n: spark.createDataFrame([("url", batch, "t", "/a", n)], "board string, batch_id bigint, log_time string, value string, count bigint")
+    jobs.whole_counts(rows(1, 2), base, 0, clock)
+    jobs.whole_counts(rows(5000, 3), base, 1, clock)
+    whole = jobs.whole_counts(rows(5000, 4), base, 2, clock)
+    assert [tuple(r) for r in whole.collect()] == [("url", 5000, "t", "/a", 7)]
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [span" in plan.replace("isnotnull(span", "span")
+    assert len(whole.inputFiles()) == 3 and jobs.whole_counts(rows(1, 2), base, 3, BatchClock(None)).columns == rows(1, 2).columns
+
+
+def test_seen_offsets_are_kept_as_ranges(spark):
+    from logrecon.operators import messages
+
+    given = [("t", 0, o) for o in (1, 2, 3, 7, 8, 25, 26, 3)] + [("t", 1, 4)]
+    table = spark.createDataFrame(given, "topic string, kafka_partition int, kafka_offset bigint")
+    ranges = messages.merged_ranges(messages.offset_ranges(table, 10))
+    assert rows_of_spark(ranges) == [("t", 0, 0, 1, 3), ("t", 0, 0, 7, 8), ("t", 0, 2, 25, 26), ("t", 1, 0, 4, 4)]
+    grown = messages.merged_ranges(ranges.union(messages.offset_ranges(table.selectExpr("topic", "kafka_partition", "kafka_offset + 3 AS kafka_offset"), 10)))
+    assert (0, 0, 1, 11) not in [r[1:] for r in rows_of_spark(grown)] and ("t", 0, 0, 1, 8) in rows_of_spark(grown)
+    more = spark.createDataFrame([("t", 0, o) for o in (2, 5, 26, 27)] + [("u", 0, 2)], table.schema)
+    assert rows_of_spark(messages.unseen_messages(more, ranges, 10)) == [("t", 0, 5), ("t", 0, 27), ("u", 0, 2)]

@@ -24,6 +24,29 @@ def test_kafka_and_jdbc_options():
         connectors.jdbc_options("jdbc:x", "t", "id")
 
 
+def test_micro_batches_of_a_topic_are_bounded():
+    assert int(connectors.kafka_stream_options("h:9092", "a")["maxOffsetsPerTrigger"]) == connectors.MESSAGES_PER_BATCH
+    assert connectors.kafka_stream_options("h:9092", "a", most_messages=5)["maxOffsetsPerTrigger"] == "5"
+    assert "maxOffsetsPerTrigger" not in connectors.kafka_stream_options("h:9092", "a", most_messages=None)
+
+
+def test_cassandra_options():
+    assert connectors.cassandra_options("k", "t", cluster="c") == {
+        "keyspace": "k", "table": "t", "cluster": "c", "spark.cassandra.input.split.sizeInMB": "128"}
+
+
+def test_key_ranges_cover_every_key_once(spark):
+    # Half of the keys are close together, and some are missing.
+    keys = [*range(500), *(i * 10_007 for i in range(500)), None, None, -5]
+    table = spark.createDataFrame([(k,) for k in keys], "id bigint")
+    ranges = connectors.key_ranges(table, "id", 8)
+    parts = [table.where(r).count() for r in ranges]
+    assert len(ranges) == 8 and sum(parts) == len(keys) and max(parts) < 2 * len(keys) / 8
+    assert connectors.key_ranges(table.where("false"), "id", 8) == ["1 = 1"]
+    same = connectors.key_ranges(spark.createDataFrame([(7,), (7,), (None,)], "id bigint"), "id", 4)
+    assert sum(table.where(r).count() for r in same) == len(keys)
+
+
 def test_text_keeps_carriage_returns_and_inner_marks(spark):
     folder = new_work_dir(spark, "text")
     # Invented lines for the test: a carriage return, a byte-order mark
