@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logrecon.functions.rows import PERSON_COLUMNS
+from logrecon.operators import merging
 from logrecon.operators import reconcile as rc
 from logrecon.sources.tables import read_table
 
@@ -238,6 +239,36 @@ def changed_fields(spark: SparkSession, root: str) -> DataFrame:
     return first.unionByName(second)
 
 
+def _merge_person_stores_sql() -> str:
+    fields = [c for c in PERSON_COLUMNS if c != "id"]
+    vote = ", ".join(f"CASE WHEN count(DISTINCT {c}) = 1 THEN min({c}) END AS {c}" for c in fields)
+    stores = [f"s{i} AS (SELECT id, {vote} FROM ({_aligned_sql(t)}) WHERE id IS NOT NULL GROUP BY id)"
+              for i, t in enumerate(STORE_TABLES.values())]
+    # Of three stores the later two win only together, against a first that stands alone.
+    best = ", ".join(f"CASE WHEN s1.{c} = s2.{c} THEN s1.{c} ELSE coalesce(s0.{c}, s1.{c}, s2.{c}) END AS {c}" for c in fields)
+    disputed = " + ".join(
+        f"CAST((s0.{c} <> s1.{c} OR s0.{c} <> s2.{c} OR s1.{c} <> s2.{c}) IS TRUE AS INTEGER)" for c in fields)
+    held = " + ".join(f"CAST(s{i}.id IS NOT NULL AS INTEGER)" for i in range(3))
+    return (f"WITH {', '.join(stores)}, ids AS (SELECT id FROM s0 UNION SELECT id FROM s1 UNION SELECT id FROM s2) "
+            f"SELECT ids.id, {best}, {held} AS stores, {disputed} AS disputed FROM ids LEFT JOIN s0 ON ids.id = s0.id "
+            "LEFT JOIN s1 ON ids.id = s1.id LEFT JOIN s2 ON ids.id = s2.id")
+
+
+MERGE_PERSON_STORES_SQL = _merge_person_stores_sql()
+
+
+def merge_person_stores(spark: SparkSession, root: str) -> DataFrame:
+    """One person table by majority of the three copies, in a fresh folder; the
+    votes on disputed fields are in a folder beside it."""
+    from logrecon.session import new_work_dir
+    from logrecon.sinks.files import materialize
+
+    base = new_work_dir(spark, "merged-persons")
+    votes = materialize(merging.store_votes([store(spark, root, n) for n in STORE_TABLES]), f"{base}/votes")
+    merging.disputes(votes, list(STORE_TABLES)).write.parquet(f"{base}/disputed")
+    return materialize(merging.merged_rows(votes), f"{base}/merged")
+
+
 def _canonical_sql(table: str) -> str:
     parts = " || ',' || ".join(f"coalesce({n}, 'null')" for n in PERSON_COLUMNS)
     return f"SELECT '[' || {parts} || ']' AS line FROM ({_aligned_sql(table)})"

@@ -7,6 +7,7 @@ under the output root so that a restart resumes where it stopped.
     leaderboards   brokers topic output_root seconds [latest|history]
     top-urls-table brokers topic output_root seconds [table]
     minute-history brokers topic output_root seconds [database]
+    minute-tables  brokers topic output_root seconds [database]
     message-archive brokers topic output_root seconds
     socket-preview host port output_root [seconds]
     word-count     host port output_root [seconds]
@@ -17,6 +18,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
+from logrecon.plans.message_reports import ensure_minute_tables
 from logrecon.session import build_session
 from logrecon.sources.connectors import read_kafka_stream, read_socket_stream
 from logrecon.streaming import jobs
@@ -48,6 +52,16 @@ def minute_history(brokers: str, topic: str, output: str, seconds: int, database
     return jobs.start(stream, handler, f"{output}/_checkpoint", int(seconds), "minute-history")
 
 
+def minute_tables(brokers: str, topic: str, output: str, seconds: int, database: str = "minutes"):
+    spark = build_session("stream-minute-tables")
+    stream = read_kafka_stream(spark, brokers, topic)
+    ensure_minute_tables(spark, database, output)
+    # Messages of a live topic come from no file; their offsets tell repeats.
+    stream = stream.withColumns({"path": F.lit(""), "line_no": F.lit(0).cast("bigint")})
+    handler = jobs.minute_table_handler(output, database)
+    return jobs.start(stream, handler, f"{output}/_checkpoint", int(seconds), "minute-tables")
+
+
 def message_archive(brokers: str, topic: str, output: str, seconds: int):
     spark = build_session("stream-message-archive")
     stream = read_kafka_stream(spark, brokers, topic)
@@ -73,6 +87,7 @@ APPS = {
     "leaderboards": leaderboards,
     "top-urls-table": top_urls_table,
     "minute-history": minute_history,
+    "minute-tables": minute_tables,
     "message-archive": message_archive,
     "socket-preview": socket_preview,
     "word-count": word_count,
