@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -150,14 +151,22 @@ def count_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
 
 
-def sort_by_count(counts: DataFrame, key: str) -> DataFrame:
+def sort_by_count(counts: DataFrame, key: str, path: str) -> DataFrame:
     """``rank, count, key``, largest count first, ties by key; no limit.
 
-    Ranks are global, so the final ordering runs in one task; it is meant
-    for the low-cardinality keys of a frequency table written as one file.
+    The rows are sorted by range over all tasks and kept at ``path``; a row's
+    rank is its place in its range and the number of rows in the ranges before.
     """
-    w = Window.orderBy(F.desc("count"), F.asc(key))
-    return counts.select(F.row_number().over(w).cast("int").alias("rank"), "count", key)
+    spark = counts.sparkSession
+    # The id holds the number of the task in its upper bits, the place from 0 in the lower 33.
+    in_order = counts.select("count", key).orderBy(F.desc("count"), F.asc(key)).withColumn("_id", F.monotonically_increasing_id())
+    in_order.write.parquet(path)
+    kept = spark.read.schema(in_order.schema).parquet(path).withColumn("_range", F.shiftright("_id", 33))
+    sizes = kept.groupBy("_range").count().orderBy("_range").collect()
+    before = accumulate((r["count"] for r in sizes), initial=0)
+    starts = spark.createDataFrame([(r["_range"], n) for r, n in zip(sizes, before)], "_range bigint, _before bigint")
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + 1
+    return kept.join(F.broadcast(starts), "_range").select(place.alias("rank"), "count", key)
 
 
 def global_top(counts: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
@@ -171,16 +180,18 @@ def global_top(counts: DataFrame, key: str, n: int = TOP_N) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), key, "count")
 
 
-def filtered_frequency(lines: DataFrame, needle: str, key: int = 4, match: int = 5) -> DataFrame:
+def filtered_frequency(lines: DataFrame, needle: str, path: str, key: int = 4, match: int = 5) -> DataFrame:
     """Counts of field ``key`` among lines whose field ``match`` contains
-    ``needle``; every group, largest first, as ``rank, count, status``.
+    ``needle``; every group, largest first, as ``rank, count, status``, kept
+    at ``path``.
 
     Lines with too few fields to hold both positions are skipped.
     """
     need = max(key, match) + 1
     f = lines.select(split_fields("value").alias("_f")).where(F.size("_f") >= F.lit(need))
     hits = filter_contains(f.select(F.get("_f", key).alias("status"), F.get("_f", match).alias("text")), "text", needle)
-    return sort_by_count(count_by_key(hits, "status"), "status")
+    ranked = sort_by_count(count_by_key(hits, "status"), "status", path)
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def frequency_text(ranked: DataFrame) -> DataFrame:

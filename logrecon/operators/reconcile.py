@@ -115,6 +115,48 @@ def one_sided_rows(source: DataFrame, target: DataFrame, names: Sequence[str] =
     )
 
 
+# Rows are compared by digest in this many buckets first.  A digest has five
+# numbers, so all of a store's fit in a few megabytes, whatever its size.
+BUCKETS = 1 << 16
+
+
+PRINT = "fingerprint"
+
+
+def printed_rows(df: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
+    """Aligned rows with their ``fingerprint``, to be kept: digests then read
+    two numbers for each row, not the row."""
+    return align(df, names).withColumn(PRINT, row_fingerprint(names))
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.col(PRINT)["h1"], F.lit(buckets)).cast("int")
+
+
+def bucket_digests(printed: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """What each bucket of ``printed_rows`` comes to: ``bucket, digest``.
+
+    A digest has the number of rows and the sums of the halves of their hashes;
+    halves, so that sums of billions of rows do not overflow.
+    """
+    hashes = [F.col(PRINT)[h] for h in ("h1", "h2")]
+    halves = [half.bitwiseAND(F.lit(0xFFFFFFFF)) for h in hashes for half in (h, F.shiftright(h, 32))]
+    sums = [F.sum(half).alias(f"s{i}") for i, half in enumerate(halves)]
+    return printed.groupBy(_bucket(buckets).alias("bucket")).agg(F.struct(F.count(F.lit(1)).alias("n"), *sums).alias("digest"))
+
+
+def differing_buckets(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Buckets whose digests differ, or that one side lacks."""
+    both = source.withColumnRenamed("digest", "d1").join(target.withColumnRenamed("digest", "d2"), "bucket", "full_outer")
+    return both.where(~F.col("d1").eqNullSafe(F.col("d2"))).select("bucket")
+
+
+def rows_in_buckets(printed: DataFrame, chosen: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """The rows of the ``chosen`` buckets, found without a shuffle: ``chosen``
+    has at most ``buckets`` numbers, so every task gets them all."""
+    return printed.join(F.broadcast(chosen), _bucket(buckets) == F.col("bucket"), "left_semi").drop(PRINT)
+
+
 def diff_counts(source: DataFrame, target: DataFrame, names: Sequence[str] = PERSON_COLUMNS) -> DataFrame:
     """One row: ``s1_rows, s2_rows, missing, additional``.
 

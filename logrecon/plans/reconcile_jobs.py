@@ -6,6 +6,8 @@ s1 with s2), never the first with the last.  Layout under ``output``:
 * ``snapshot/<store>``   each store's aligned rows, read once (Parquet),
                           so counts and differences see the same rows
 * ``export/<store>``     the snapshot as ``[v1,...]`` text lines
+* ``diff/<s1>-Vs-<s2>/buckets``  the buckets of rows whose digests differ; only
+                          these are compared row by row
 * ``diff/<s1>-Vs-<s2>/rows`` and ``.../text``  differing rows as Parquet and
   as text, in ``side=s1`` (missing) and ``side=s2`` (additional) folders
 * ``audit/summary`` and ``audit/diff_details``  the audit tables of the
@@ -30,6 +32,7 @@ from logrecon.operators import reconcile as rc
 from logrecon.sinks.files import write_text
 from logrecon.sinks.tables import ensure_table, upsert_by_partition
 from logrecon.sources.connectors import read_cassandra, read_catalog, read_jdbc, read_jdbc_in_ranges
+from logrecon.sources.files import read_text
 
 AUDIT_TABLES = {
     "summary": "runid STRING, source1 STRING, source2 STRING, totalrecords BIGINT, timetaken STRING, "
@@ -39,9 +42,9 @@ AUDIT_TABLES = {
 
 
 def snapshot(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Writes a store's aligned rows once and reads them back, cutting the
-    lineage to the live store."""
-    rc.keyed_rows(df).select("row.*").write.mode("overwrite").parquet(path)
+    """Writes a store's aligned rows, with a fingerprint each, once and reads
+    them back, cutting the lineage to the live store."""
+    rc.printed_rows(df).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -50,14 +53,14 @@ def export_text(df: DataFrame, path: str) -> None:
 
 
 def pair_audit(
-    spark: SparkSession, n1: str, n2: str, a: DataFrame, b: DataFrame, pair: str, run_time: datetime,
-    started: float, null_id: str | None = None,
+    spark: SparkSession, n1: str, n2: str, a: DataFrame, b: DataFrame, differing: DataFrame, pair: str,
+    run_time: datetime, started: float, null_id: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Compares one pair once: missing and additional rows come from one
+    """Compares one pair once, in its ``differing`` buckets: missing and additional rows come from one
     join, are written as Parquet, exported as text (``side=s1`` missing,
     ``side=s2`` additional), and the audit rows are read off the written
     differences."""
-    rc.diff_rows(a, b).write.mode("overwrite").partitionBy("side").parquet(f"{pair}/rows")
+    rc.diff_rows(rc.rows_in_buckets(a, differing), rc.rows_in_buckets(b, differing)).write.mode("overwrite").partitionBy("side").parquet(f"{pair}/rows")
     # Stores that agree leave no file to take the schema from.
     rows = spark.read.schema(", ".join(f"{c} string" for c in (*PERSON_COLUMNS, "side"))).parquet(f"{pair}/rows")
     (
@@ -105,7 +108,10 @@ def reconcile_chain(
 
     summaries, details = [], []
     for (n1, a), (n2, b) in zip(snaps, snaps[1:]):
-        s, d = pair_audit(spark, n1, n2, a, b, f"{output}/diff/{n1}-Vs-{n2}", run_time, started, null_id)
+        pair = f"{output}/diff/{n1}-Vs-{n2}"
+        rc.differing_buckets(rc.bucket_digests(a), rc.bucket_digests(b)).write.mode("overwrite").parquet(f"{pair}/buckets")
+        differing = spark.read.schema("bucket int").parquet(f"{pair}/buckets")
+        s, d = pair_audit(spark, n1, n2, a, b, differing, pair, run_time, started, null_id)
         summaries.append(s)
         details.append(d)
 
@@ -154,3 +160,18 @@ def main_chain(argv: Sequence[str] | None = None) -> None:
     spark = build_session("reconcile-chain")
     named = [(s.split("=", 1)[0], read_store(spark, s.split("=", 1)[1])) for s in stores]
     reconcile_chain(spark, named, output, datetime.now(timezone.utc), database).show(truncate=False)
+
+
+def list_ids(spark: SparkSession, exported: str, output: str) -> None:
+    """Writes the ids of exported rows, such as one side of a difference, as
+    text lines, to look them up or to load them again; each id once."""
+    lines = read_text(spark, exported)
+    write_text(rc.export_ids(lines, "value").distinct(), output)
+
+
+def main_ids(argv: Sequence[str] | None = None) -> None:
+    """``exported output``."""
+    from logrecon.session import build_session
+
+    exported, output = (argv or sys.argv[1:])[:2]
+    list_ids(build_session("list-ids"), exported, output)

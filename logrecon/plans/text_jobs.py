@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logrecon.operators import events, payloads, ranking, words
 from logrecon.session import new_work_dir
-from logrecon.sinks.files import materialize, write_single_text_file
+from logrecon.sinks.files import write_single_text_file
 from logrecon.sources.files import read_text
 from logrecon.sources.tables import read_table
 
@@ -37,8 +37,7 @@ def write_frequency(lines: DataFrame, output_path: str, needle: str) -> DataFram
     """Counts field 4 of tab-separated lines whose field 5 contains ``needle``
     and writes ``(count,key)`` lines, largest first, as one text file.
     Returns the ranked table, which is computed once."""
-    spark = lines.sparkSession
-    ranked = materialize(ranking.filtered_frequency(lines, needle), new_work_dir(spark, "frequency-table"))
+    ranked = ranking.filtered_frequency(lines, needle, new_work_dir(lines.sparkSession, "frequency-table"))
     write_single_text_file(ranking.frequency_text(ranked), output_path, ["rank"])
     return ranked
 

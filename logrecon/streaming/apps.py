@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
+from logrecon.operators.logs import message_values
 from logrecon.plans.message_reports import ensure_minute_tables
 from logrecon.session import build_session
 from logrecon.sources.connectors import read_kafka_stream, read_socket_stream
@@ -31,7 +32,7 @@ LIVE = BatchClock(None)
 
 def leaderboards(brokers: str, topic: str, output: str, seconds: int, keep: str = "latest"):
     spark = build_session("stream-leaderboards")
-    stream = read_kafka_stream(spark, brokers, topic)
+    stream = message_values(read_kafka_stream(spark, brokers, topic))
     handler = jobs.leaderboard_handler(output, LIVE, keep)
     return jobs.start(stream, handler, f"{output}/_checkpoint", int(seconds), "leaderboards")
 
@@ -39,7 +40,7 @@ def leaderboards(brokers: str, topic: str, output: str, seconds: int, keep: str
 def top_urls_table(brokers: str, topic: str, output: str, seconds: int, table: str = "log.topn_url"):
     spark = build_session("stream-top-urls-table")
     jobs.ensure_serving_table(spark, table, f"{output}/table")
-    stream = read_kafka_stream(spark, brokers, topic)
+    stream = message_values(read_kafka_stream(spark, brokers, topic))
     handler = jobs.top_urls_table_handler(spark, table, output, LIVE)
     return jobs.start(stream, handler, f"{output}/_checkpoint", int(seconds), "top-urls-table")
 
@@ -47,7 +48,7 @@ def top_urls_table(brokers: str, topic: str, output: str, seconds: int, table: s
 def minute_history(brokers: str, topic: str, output: str, seconds: int, database: str = "log"):
     spark = build_session("stream-minute-history")
     jobs.ensure_history_tables(spark, database, output)
-    stream = read_kafka_stream(spark, brokers, topic)
+    stream = message_values(read_kafka_stream(spark, brokers, topic))
     handler = jobs.history_handler(output, LIVE, database=database)
     return jobs.start(stream, handler, f"{output}/_checkpoint", int(seconds), "minute-history")
 

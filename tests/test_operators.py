@@ -242,3 +242,19 @@ def test_random_lines_match_python_split(spark):
         t = v.rstrip(" ")
         want = [""] if v == "" else ([] if t == "" else t.split(" "))
         assert wgot[v] == want
+
+
+def test_only_differing_buckets_are_compared(spark):
+    rows = [(str(i), f"n{i % 7}", None if i % 3 else "") for i in range(2000)]
+    names = ("id", "name", "city")
+    table = lambda rows: spark.createDataFrame(rows, "id string, name string, city string")
+    # A changed row, a null for an empty text, a row held twice and one that is gone.
+    other = [("5", "new", None), *rows[:5], (rows[6][0], rows[6][1], None), *rows[7:1999], rows[50]]
+    for pair in ((table(rows), table(other)), (table(other), table(rows)), (table(rows), table([])), (table(rows), table(rows))):
+        printed = [reconcile.printed_rows(df, names) for df in pair]
+        chosen = reconcile.differing_buckets(*[reconcile.bucket_digests(df, 512) for df in printed])
+        parts = [reconcile.rows_in_buckets(df, chosen, 512) for df in printed]
+        count = lambda df: sorted(map(tuple, reconcile.diff_rows(*df, names).collect()), key=repr)
+        assert count(parts) == count(pair)
+        if not pair[1].isEmpty():
+            assert sum(df.count() for df in parts) < 100

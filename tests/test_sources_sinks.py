@@ -129,5 +129,28 @@ def test_single_file_sorted(spark):
 
 def test_sort_by_count_ranks_all_groups(spark):
     df = spark.createDataFrame([("x", 2), ("y", 2), ("z", 5)], "status string, count bigint")
-    got = [tuple(r) for r in ranking.sort_by_count(df, "status").collect()]
+    got = sorted(tuple(r) for r in ranking.sort_by_count(df, "status", new_work_dir(spark, "ranks")).collect())
     assert got == [(1, 5, "z"), (2, 2, "x"), (3, 2, "y")]
+    assert ranking.sort_by_count(df.limit(0), "status", new_work_dir(spark, "ranks")).collect() == []
+
+
+def test_ranks_go_on_over_ranges(spark):
+    rows = [(f"k{i:04d}", i * i % 7) for i in range(3000)]
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        ranked = ranking.sort_by_count(spark.createDataFrame(rows, "k string, count bigint"), "k", new_work_dir(spark, "ranks"))
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert len(ranked.inputFiles()) > 1 and "Window" not in ranked._jdf.queryExecution().executedPlan().toString()
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted(map(tuple, ranked.collect())) == [(i + 1, n, k) for i, (k, n) in enumerate(want)]
+
+
+def test_ids_of_exported_rows(spark):
+    from logrecon.plans.reconcile_jobs import list_ids
+
+    exported, ids = new_work_dir(spark, "exported"), new_work_dir(spark, "ids")
+    spark.createDataFrame([("[7,a]",), ("[7,b]",), ("[null,c]",)], "value string").write.text(exported)
+    list_ids(spark, exported, ids)
+    assert sorted(r.value for r in read_text(spark, ids).collect()) == ["7", "null"]
