Shuffle each request once between the steps of page_transitions

Symptom: page_transitions wrote 407 MB of shuffle data for a 58 MB log (1.8 million messages) and read 520 MB.
Evidence: copies were dropped before lines were split, so whole lines were shuffled; then the requests were shuffled a second time to find the first and last url of each minute, beside the shuffle that puts a minute's lines in order.
Fix: split lines first and shuffle only the fields in use, which also helps visitor sessions, failure streaks and the per-minute history; take the first and last url of a minute from the order already made, and follow minutes from there. A busy client stays spread by minute.
Effect: at 1 GB of input CPU 993 -> 576 s, shuffle 4.09 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 4737 -> 2088 s, shuffle 25.18 -> 17.52 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 986 -> 562 s, shuffle 4.09 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -56,18 +56,17 @@ def page_transitions(requests: DataFrame, idle_minutes: int = 30) -> DataFrame:
     transitions, clients``.  The last request of a visit, which a pause of more
     than ``idle_minutes`` ends, leads to null."""
     in_minute = Window.partitionBy("ip", "event_time").orderBy(*ARRIVAL)
-    within = (
-        requests.select("ip", F.col("url").alias("from_url"), F.lead("url").over(in_minute).alias("to_url"))
-        .where(F.col("to_url").isNotNull())
-    )
-    minutes = requests.groupBy("ip", "event_time").agg(
-        F.min_by("url", F.struct(*ARRIVAL)).alias("first"), F.max_by("url", F.struct(*ARRIVAL)).alias("last"))
-    in_order = Window.partitionBy("ip").orderBy("event_time")
+    ends_minute = F.lead(F.lit(True)).over(in_minute).isNull()
+    steps = requests.select(
+        "ip", "event_time", F.col("url").alias("from_url"), F.lead("url").over(in_minute).alias("to_url"),
+        ends_minute.alias("ends_minute"), F.when(ends_minute, F.first("url").over(in_minute)).alias("first"),
+    ).where(F.col("to_url").isNotNull() | F.col("ends_minute"))
+    # The last requests of a client's minutes follow one another; all others stay spread by minute.
+    in_order = Window.partitionBy("ip", "ends_minute", F.when(~F.col("ends_minute"), F.col("event_time"))).orderBy("event_time")
     pause = F.unix_seconds(F.lead("event_time").over(in_order)) - F.unix_seconds("event_time")
-    between = minutes.select(
-        "ip", F.col("last").alias("from_url"),
-        F.when(pause <= F.lit(60 * idle_minutes), F.lead("first").over(in_order)).alias("to_url"))
-    by_client = within.unionByName(between).groupBy("from_url", "to_url", "ip").agg(F.count(F.lit(1)).alias("n"))
+    next_minute = F.when(pause <= F.lit(60 * idle_minutes), F.lead("first").over(in_order))
+    whole = steps.select("ip", "from_url", F.when(F.col("ends_minute"), next_minute).otherwise(F.col("to_url")).alias("to_url"))
+    by_client = whole.groupBy("from_url", "to_url", "ip").agg(F.count(F.lit(1)).alias("n"))
     return by_client.groupBy("from_url", "to_url").agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("clients"))
 
 

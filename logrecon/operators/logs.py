@@ -44,16 +44,20 @@ def valid_lines(df: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
     return df.where(is_valid_line("value", min_fields))
 
 
-def parsed_fields(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parsed_fields(df: DataFrame, keep: Sequence[str] = (), only_valid: bool = True) -> DataFrame:
     """Valid lines split once into the named access-log fields.
 
     ``keep`` lists input columns to carry along.  ``message`` and
     ``payload`` are null when the line ends before them; fields past the
-    ninth are ignored.
+    ninth are ignored.  With ``only_valid=False`` invalid lines stay, with
+    every field null.
     """
-    split = df.where(is_valid_line("value")).select(
-        *keep, F.col("value"), split_fields("value").alias("_fields")
-    )
+    valid, fields = is_valid_line("value"), split_fields("value")
+    if only_valid:
+        df = df.where(valid)
+    else:
+        fields = F.when(valid, fields)
+    split = df.select(*keep, F.col("value"), fields.alias("_fields"))
     return split.select(
         *keep,
         F.col("value"),

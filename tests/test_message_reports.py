@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from logrecon.operators.messages import lost_ranges
+from logrecon.operators.messages import lost_ranges, timed_requests
 from logrecon.plans import archive_jobs
 from logrecon.plans import message_reports as mr
 from logrecon.plans import reconcile_reports as rr
@@ -81,6 +81,20 @@ def test_steps_within_and_between_minutes(spark):
     assert got == {("/a", "/b"): (2, 2), ("/b", "/a"): (1, 1), ("/a", None): (2, 1), ("/b", None): (1, 1)}
 
 
+def test_steps_shuffle_each_request_once_by_minute(spark):
+    """Copies, invalid lines and missing offsets count as before; whole lines are not shuffled."""
+    line = lambda ip, minute, url: f"{ip}\t2026-03-02 08:{minute:02}\tGET\t{url}\t200\tagent\ttext/html"
+    # Messages made up for this test.
+    given = [(0, 1, line("x", 0, "/a")), (0, 1, line("x", 0, "/a")), (0, 2, line("x", 0, "/b")), (0, 3, line("x", 40, "/a")), (0, 4, "short\tline"),
+             (0, 5, None), (None, 6, line("y", 1, "/a")), (None, None, line("y", 2, "/b")), (1, 7, line("y", 2, "/b"))]
+    log = spark.createDataFrame([("t", p, o, v) for p, o, v in given], "topic string, kafka_partition int, kafka_offset bigint, value string")
+    found = browsing.page_transitions(timed_requests(log.selectExpr("*", "timestamp_seconds(kafka_offset) AS arrival_time"), browsing.ARRIVAL))
+    assert rows_of_spark(found) == sorted(
+        [("/a", "/b", 2, 2), ("/b", "/b", 1, 1), ("/b", None, 2, 2), ("/a", None, 1, 1)], key=lambda r: (r[0], r[1] is None, r[1] or ""))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 1 and "first(value" not in plan
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_visitors_are_near_the_true_numbers(spark, scale):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
