@@ -179,6 +179,27 @@ def test_kept_counts_are_read_by_range_of_batches(spark):
     assert len(whole.inputFiles()) == 3 and jobs.whole_counts(rows(1, 2), base, 3, BatchClock(None)).columns == rows(1, 2).columns
 
 
+def test_history_finds_ranges_without_reading_counts(spark, monkeypatch):
+    """Ranges of batches come from the persisted micro-batch, also if one of its batches has no valid line."""
+    plans, frame = [], type(spark.range(0))
+    collect = frame.collect
+
+    def collected(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return collect(df)
+
+    base = new_work_dir(spark, "ranges-of-batches")
+    monkeypatch.setattr(frame, "collect", collected)
+    handle = jobs.leaderboard_handler(base, BatchClock(30), "history")
+    # Messages made up for this test: the second micro-batch has more of one batch, a broken line of another and one without a time.
+    for epoch, rows in enumerate([[(0, "/a"), (40, "/b"), (90, "/c")], [(10, "/a"), (50, None), (None, "/d")]]):
+        lines = [(second, url and log_line(url)) for second, url in rows]
+        handle(spark.createDataFrame(lines, "s bigint, value string").selectExpr("value", "timestamp_seconds(s) AS arrival_time"), epoch)
+    assert len(plans) == 2 and not any("FileScan" in p for p in plans)
+    boards = jobs.read_boards(spark, f"{base}/history").where("board = 'url'").select("batch_id", "value", "count")
+    assert rows_of_spark(boards) == [(0, "/a", 2), (1, "/b", 1), (3, "/c", 1)]
+
+
 def test_seen_offsets_are_kept_as_ranges(spark):
     from logrecon.operators import messages
 
